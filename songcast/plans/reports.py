@@ -279,3 +279,88 @@ def coverage_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tracks",
         F.try_divide(F.col("tracks").cast("double"), F.nullif(F.col("catalogue"), F.lit(0))).alias("catalogue_share"),
     )
+
+
+# ------------------------------------------------------- training table
+
+def feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global means of the training table's features, label and counts."""
+    training = build.written_training_table(spark, tables_dir)
+    cols = schemas.MODEL_INPUTS + ["downloads", "jam_count", "taste_count"]
+    return training.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols])
+
+
+def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of each candidate feature with downloads."""
+    return profiling.feature_correlations(build.written_training_table(spark, tables_dir), schemas.CANDIDATES)
+
+
+def correlated_feature_selection(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Model inputs whose |r| with downloads is at least `threshold`."""
+    corr = profiling.feature_correlations(build.written_training_table(spark, tables_dir), schemas.MODEL_INPUTS)
+    return corr.filter(F.col("r").isNotNull() & (F.abs("r") >= F.lit(float(threshold)))).select("feature", "r")
+
+
+def count_fill_correlation_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each count's correlation with downloads, zero-filled and over matched
+    rows only (a row is matched when its track or song has a count row)."""
+    training = build.written_training_table(spark, tables_dir)
+    jam_keys = build.jam_counts(spark, tables_dir).select("track_id", F.lit(True).alias("jam_matched"))
+    play_keys = build.play_totals(spark, tables_dir).select("song_id", F.lit(True).alias("taste_matched"))
+    marked = training.join(jam_keys, "track_id", "left").join(play_keys, "song_id", "left")
+    aggs = []
+    for c, m in (("jam_count", "jam_matched"), ("taste_count", "taste_matched")):
+        aggs += [
+            profiling.pearson(c, "downloads").alias(f"{c}__r_zero_filled"),
+            profiling.pair_count(c, "downloads").alias(f"{c}__rows_zero_filled"),
+            profiling.pearson(F.when(F.col(m), F.col(c)), "downloads").alias(f"{c}__r_matched"),
+            profiling.pair_count(F.when(F.col(m), F.col(c)), "downloads").alias(f"{c}__rows_matched"),
+        ]
+    fields = ["r_zero_filled", "rows_zero_filled", "r_matched", "rows_matched"]
+    return profiling._stack(marked.agg(*aggs), ["jam_count", "taste_count"], fields, "count_name")
+
+
+def incomplete_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows still lacking a feature, with the names of the gaps."""
+    training = build.written_training_table(spark, tables_dir)
+    missing = F.filter(
+        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in schemas.FEATURES]), lambda x: x.isNotNull()
+    )
+    return (
+        training.withColumn("missing", missing)
+        .filter(F.size("missing") > 0)
+        .select("artist_name", "title", "track_id", "song_id", "missing")
+    )
+
+
+def ambiguous_store_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store keys holding two or more rows."""
+    store = build.written_feature_store(spark, tables_dir)
+    out = (
+        store.filter(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(
+            F.count(F.lit(1)).alias("store_rows"),
+            F.min("downloads").alias("min_downloads"),
+            F.max("downloads").alias("max_downloads"),
+        )
+    )
+    return out.filter(F.col("store_rows") >= 2)
+
+
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each stage of the build and serve jobs."""
+    from songcast.plans import serving
+
+    lookups = serving.feature_lookup(spark, tables_dir)
+    return profiling.row_counts(
+        {
+            "catalogue_rows": tables.song_info(spark, tables_dir),
+            "merged_songs": build.written_merged_songs(spark, tables_dir),
+            "valid_downloads": build.valid_downloads(spark, tables_dir),
+            "training_table": build.written_training_table(spark, tables_dir),
+            "feature_store": build.written_feature_store(spark, tables_dir),
+            "lookup_rows": lookups,
+            "unmatched_lookup_rows": lookups.filter(~F.col("matched")),
+        }
+    )
