@@ -16,13 +16,14 @@ from pyspark.sql import types as T
 
 from songcast import schemas
 
-# Options shared by every writer and reader of comma-separated tables.
+# Options shared by every writer and reader of comma-separated tables. A
+# missing value is written as \N so that it stays distinct from an empty
+# string, which is written as "".
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": "\\",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
