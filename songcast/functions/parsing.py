@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, and an
-# optional exponent. Surrounding whitespace is allowed and ignored.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# optional exponent. Surrounding whitespace is allowed and ignored; group 1
+# is the number itself.
+DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # A 32-bit integer: optional sign and digits, nothing else (no padding).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -28,10 +29,10 @@ def parse_double(c) -> Column:
 
     Null, empty, `NA`, `nan`, `Infinity`, `120,5` and other non-decimal
     text give null, and so does a decimal whose value overflows to
-    infinity. Zero is a value.
+    infinity. Zero is a value. One regular-expression extraction feeds the
+    cast; text that does not match extracts as empty and casts to null.
     """
-    text = _col(c)
-    value = F.when(text.rlike(DECIMAL_PATTERN), F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double"))
+    value = F.regexp_extract(_col(c), DECIMAL_PATTERN, 1).try_cast("double")
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

@@ -77,16 +77,18 @@ def merged_songs(spark: SparkSession, tables_dir: str, out_path: str | None = No
     """Catalogue job: build the merged song table, write it as 17 headerless
     comma fields (replacing earlier output) and return the written table."""
     path = out_path or merged_songs_path(spark, tables_dir)
-    written.write_merged_songs(build_merged_songs(spark, tables_dir), path)
-    return written.read_merged_songs(spark, path)
+    with workspace.exclusive(path):
+        written.write_merged_songs(build_merged_songs(spark, tables_dir), path)
+        return written.read_merged_songs(spark, path)
 
 
 def written_merged_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written merged song table, built first when it does not exist."""
     path = merged_songs_path(spark, tables_dir)
-    if workspace.is_complete(spark, path):
-        return written.read_merged_songs(spark, path)
-    return merged_songs(spark, tables_dir, path)
+    with workspace.exclusive(path):
+        if workspace.is_complete(spark, path):
+            return written.read_merged_songs(spark, path)
+        return merged_songs(spark, tables_dir, path)
 
 
 def repaired_song_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,8 +146,9 @@ def training_table(spark: SparkSession, tables_dir: str, mode: str = "basic", ou
     """Training-table job: build, write with a header (replacing earlier
     output) and return the written table."""
     path = out_path or training_table_path(spark, tables_dir, mode)
-    written.write_training_table(build_training_table(spark, tables_dir, mode), path)
-    return written.read_training_file(spark, path, "named15")
+    with workspace.exclusive(path):
+        written.write_training_table(build_training_table(spark, tables_dir, mode), path)
+        return written.read_training_file(spark, path, "named15")
 
 
 def training_table_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,9 +165,10 @@ def training_table_connectors(spark: SparkSession, tables_dir: str) -> DataFrame
 def written_training_table(spark: SparkSession, tables_dir: str, mode: str = "basic") -> DataFrame:
     """The written training table, built first when it does not exist."""
     path = training_table_path(spark, tables_dir, mode)
-    if workspace.is_complete(spark, path):
-        return written.read_training_file(spark, path, "named15")
-    return training_table(spark, tables_dir, mode, path)
+    with workspace.exclusive(path):
+        if workspace.is_complete(spark, path):
+            return written.read_training_file(spark, path, "named15")
+        return training_table(spark, tables_dir, mode, path)
 
 
 # ---------------------------------------------------- early training sets
@@ -199,23 +203,26 @@ def inner_join_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strictest training set: complete songs inner-joined to sales,
     jams and plays, written with a header (price-first layout)."""
     path = workspace.work_dir(spark, tables_dir, "inner_join_dataset")
-    written.write_layout(build_inner_join_dataset(spark, tables_dir), path, "inner13")
-    return written.read_training_file(spark, path, "inner13")
+    with workspace.exclusive(path):
+        written.write_layout(build_inner_join_dataset(spark, tables_dir), path, "inner13")
+        return written.read_training_file(spark, path, "inner13")
 
 
 def left_join_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete songs linked to sales, missing counts set to zero, written
     with a header (numeric layout)."""
     path = workspace.work_dir(spark, tables_dir, "left_join_dataset")
-    written.write_layout(build_left_join_dataset(spark, tables_dir), path, "numeric11")
-    return written.read_training_file(spark, path, "numeric11")
+    with workspace.exclusive(path):
+        written.write_layout(build_left_join_dataset(spark, tables_dir), path, "numeric11")
+        return written.read_training_file(spark, path, "numeric11")
 
 
 def _written_layout(spark: SparkSession, tables_dir: str, name: str, layout: str, build) -> DataFrame:
     path = workspace.work_dir(spark, tables_dir, name)
-    if workspace.is_complete(spark, path):
-        return written.read_training_file(spark, path, layout)
-    return build(spark, tables_dir)
+    with workspace.exclusive(path):
+        if workspace.is_complete(spark, path):
+            return written.read_training_file(spark, path, layout)
+        return build(spark, tables_dir)
 
 
 # ------------------------------------------------------ labelled examples
@@ -269,12 +276,14 @@ def feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving-store job: build from the written training table, write with
     a header (replacing earlier output) and return the written store."""
     path = feature_store_path(spark, tables_dir)
-    written.write_csv(build_feature_store(written_training_table(spark, tables_dir)), path, header=True)
-    return written.read_training_file(spark, path, "keyed9")
+    with workspace.exclusive(path):
+        written.write_csv(build_feature_store(written_training_table(spark, tables_dir)), path, header=True)
+        return written.read_training_file(spark, path, "keyed9")
 
 
 def written_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = feature_store_path(spark, tables_dir)
-    if workspace.is_complete(spark, path):
-        return written.read_training_file(spark, path, "keyed9")
-    return feature_store(spark, tables_dir)
+    with workspace.exclusive(path):
+        if workspace.is_complete(spark, path):
+            return written.read_training_file(spark, path, "keyed9")
+        return feature_store(spark, tables_dir)

@@ -135,10 +135,11 @@ def train_gbt_preset_model(spark: SparkSession, tables_dir: str, seed: int = 42)
 def preset_model_path(spark: SparkSession, tables_dir: str, seed: int = 42) -> str:
     """Latest saved serving model, trained first when none exists."""
     name = models.model_name(PRESET_LABEL, "feature_store", {**models.GBT_PRESET, "seed": seed})
-    path = models.latest_model(spark, models_dir(spark, tables_dir), name)
-    if path is None:
-        train_gbt_preset_model(spark, tables_dir, seed)
+    with workspace.exclusive(f"{models_dir(spark, tables_dir)}/{name}"):
         path = models.latest_model(spark, models_dir(spark, tables_dir), name)
+        if path is None:
+            train_gbt_preset_model(spark, tables_dir, seed)
+            path = models.latest_model(spark, models_dir(spark, tables_dir), name)
     return path
 
 

@@ -14,10 +14,14 @@ import hashlib
 import os
 import re
 import tempfile
+import threading
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from songcast import __version__
+
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
@@ -48,8 +52,27 @@ def dataset_tag(tables_dir: str) -> str:
 
 
 def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Folder for the artefacts a job derives from the tables in `tables_dir`."""
-    return "/".join([shared_root(spark), "songcast", dataset_tag(tables_dir), *parts])
+    """Folder for the artefacts a job derives from the tables in `tables_dir`.
+
+    The library version is part of the path, so tables written by another
+    version of the jobs are never mistaken for current ones.
+    """
+    version = "v" + __version__
+    return "/".join([shared_root(spark), "songcast", version, dataset_tag(tables_dir), *parts])
+
+
+_PATH_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+@contextmanager
+def exclusive(path: str):
+    """Serialise jobs of this process that build or check the same output,
+    so two threads never write one table at the same time."""
+    with _LOCKS_GUARD:
+        lock = _PATH_LOCKS.setdefault(path, threading.RLock())
+    with lock:
+        yield
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
