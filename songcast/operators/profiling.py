@@ -32,7 +32,7 @@ def pair_count(x: str | Column, y: str | Column) -> Column:
     return F.regr_count(y.cast("double"), x.cast("double"))
 
 
-def _stack(df: DataFrame, names: list[str], fields: list[str], name_col: str) -> DataFrame:
+def stack_wide(df: DataFrame, names: list[str], fields: list[str], name_col: str) -> DataFrame:
     """One-row wide `df` with columns `<name>__<field>` to one row per name."""
     args = ", ".join(
         [f"'{n}', " + ", ".join(f"`{n}__{f}`" for f in fields) for n in names]
@@ -47,7 +47,7 @@ def feature_correlations(df: DataFrame, cols: list[str], label: str = "downloads
     for c in cols:
         aggs.append(pearson(c, label).alias(f"{c}__r"))
         aggs.append(pair_count(c, label).alias(f"{c}__rows"))
-    return _stack(df.agg(*aggs), cols, ["r", "rows"], "feature")
+    return stack_wide(df.agg(*aggs), cols, ["r", "rows"], "feature")
 
 
 def missing_counts(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def missing_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     wide = df.agg(*aggs)
     for c in cols:
         wide = wide.withColumn(f"{c}__rows", F.col("_rows"))
-    return _stack(wide, cols, ["rows", "missing_rows"], "feature")
+    return stack_wide(wide, cols, ["rows", "missing_rows"], "feature")
 
 
 def groups_without_value(df: DataFrame, group: str, cols: list[str]) -> DataFrame:

@@ -64,9 +64,13 @@ def repaired_artist_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.repair_artist_averages(artist_feature_averages(spark, tables_dir))
 
 
-def build_merged_songs(spark: SparkSession, tables_dir: str, mode: str = "basic") -> DataFrame:
-    """The merged song table as a lazy plan (not written)."""
-    return linking.merge_songs(parsed_song_info(spark, tables_dir), mode=mode)
+def build_merged_songs(
+    spark: SparkSession, tables_dir: str, mode: str = "basic", averages_path: str | None = None
+) -> DataFrame:
+    """The merged song table as a lazy plan (not written). Artist means are
+    computed from the songs unless a written means table is given."""
+    averages = written.read_artist_averages(spark, averages_path) if averages_path else None
+    return linking.merge_songs(parsed_song_info(spark, tables_dir), averages, mode=mode)
 
 
 def merged_songs_path(spark: SparkSession, tables_dir: str) -> str:

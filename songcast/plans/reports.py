@@ -17,13 +17,18 @@ from songcast.sources import tables
 # ------------------------------------------------------------ raw quality
 
 def _quality_row(name: str, df: DataFrame, bad) -> DataFrame:
-    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad_rows"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return counts.crossJoin(distinct).select(
+    """(table_name, rows, repeated_rows, bad_rows) in one aggregation pass.
+
+    Rows are grouped by their whole content (nulls equal); the rule is a
+    function of the row, so every copy in a group shares its flag. Partial
+    aggregation collapses repeats before the shuffle.
+    """
+    groups = df.withColumn("_bad", bad).groupBy(*df.columns, "_bad").agg(F.count(F.lit(1)).alias("_n"))
+    return groups.agg(
         F.lit(name).alias("table_name"),
-        "rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-        "bad_rows",
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("repeated_rows"),
+        F.coalesce(F.sum(F.when(F.col("_bad"), F.col("_n"))), F.lit(0)).cast("bigint").alias("bad_rows"),
     )
 
 
@@ -88,7 +93,7 @@ def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         | {f"{c}__artists": F.col("_artists") for c in schemas.FEATURES}
     )
     fields = ["rows", "missing_rows", "artists", "artists_without_value"]
-    out = profiling._stack(wide, schemas.FEATURES, fields, "feature")
+    out = profiling.stack_wide(wide, schemas.FEATURES, fields, "feature")
     return out.select(
         "feature",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
@@ -125,7 +130,7 @@ def imputation_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count_if(~own & avg).alias(f"{c}__from_artist"),
             F.count_if(~own & ~avg).alias(f"{c}__missing"),
         ]
-    return profiling._stack(merged.agg(*aggs), schemas.FEATURES, ["own", "from_artist", "missing"], "feature")
+    return profiling.stack_wide(merged.agg(*aggs), schemas.FEATURES, ["own", "from_artist", "missing"], "feature")
 
 
 def normalisation_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,31 +213,27 @@ def name_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = build.parsed_song_info(spark, tables_dir)
     repaired = cleaning.repair_artist_averages(linking.artist_averages(parsed))
     kept = parsed.join(repaired.select("artist_id"), "artist_id", "left_semi")
-    songs = kept.select(F.monotonically_increasing_id().alias("song_row"), "artist_name", "title")
-    sales_raw = cleaning.filter_valid_downloads(tables.download_stats(spark, tables_dir))
-    sales = sales_raw.select(F.monotonically_increasing_id().alias("sale_row"), "artist_name", "title")
+    songs = kept.select("artist_name", "title")
+    sales = cleaning.filter_valid_downloads(tables.download_stats(spark, tables_dir)).select("artist_name", "title")
     parts = []
     for mode in names.MODES:
-        s = songs.select("song_row", *[names.normalize(c, mode).alias(c) for c in ("artist_name", "title")])
-        d = sales.select("sale_row", *[names.normalize(c, mode).alias(c) for c in ("artist_name", "title")])
-        # Pairs per (artist, title) on each side, so the pair count never
-        # materialises the pairs themselves.
+        s = songs.select(*[names.normalize(c, mode).alias(c) for c in ("artist_name", "title")])
+        d = sales.select(*[names.normalize(c, mode).alias(c) for c in ("artist_name", "title")])
+        # Rows per (artist, title) on each side, then one full outer join:
+        # pair counts are products of group sizes, so pairs are never
+        # materialised, and null names (which never pair) stay unmatched.
         s_keys = s.groupBy("artist_name", "title").agg(F.count(F.lit(1)).alias("n_songs"))
         d_keys = d.groupBy("artist_name", "title").agg(F.count(F.lit(1)).alias("n_sales"))
-        both = s_keys.join(d_keys, ["artist_name", "title"], "inner")
-        stats = both.agg(
-            F.sum("n_sales").alias("matched_sales"),
-            F.sum("n_songs").alias("matched_songs"),
-            F.sum(F.col("n_songs") * F.col("n_sales")).alias("pairs"),
-        )
-        valid = d.agg(F.count(F.lit(1)).alias("valid_sales"))
+        both = s_keys.join(d_keys, ["artist_name", "title"], "full")
         parts.append(
-            valid.crossJoin(stats).select(
+            both.agg(
                 F.lit(mode).alias("mode"),
-                "valid_sales",
-                F.coalesce("matched_sales", F.lit(0)).cast("bigint").alias("matched_sales"),
-                F.coalesce("matched_songs", F.lit(0)).cast("bigint").alias("matched_songs"),
-                F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+                F.coalesce(F.sum("n_sales"), F.lit(0)).cast("bigint").alias("valid_sales"),
+                F.coalesce(F.sum(F.when(F.col("n_songs").isNotNull(), F.col("n_sales"))), F.lit(0))
+                .cast("bigint").alias("matched_sales"),
+                F.coalesce(F.sum(F.when(F.col("n_sales").isNotNull(), F.col("n_songs"))), F.lit(0))
+                .cast("bigint").alias("matched_songs"),
+                F.coalesce(F.sum(F.col("n_songs") * F.col("n_sales")), F.lit(0)).cast("bigint").alias("pairs"),
             )
         )
     out = parts[0]
@@ -317,7 +318,7 @@ def count_fill_correlation_effect(spark: SparkSession, tables_dir: str) -> DataF
             profiling.pair_count(F.when(F.col(m), F.col(c)), "downloads").alias(f"{c}__rows_matched"),
         ]
     fields = ["r_zero_filled", "rows_zero_filled", "r_matched", "rows_matched"]
-    return profiling._stack(marked.agg(*aggs), ["jam_count", "taste_count"], fields, "count_name")
+    return profiling.stack_wide(marked.agg(*aggs), ["jam_count", "taste_count"], fields, "count_name")
 
 
 def incomplete_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

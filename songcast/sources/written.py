@@ -46,6 +46,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool)
     return reader.csv(path)
 
 
+def write_artist_averages(df: DataFrame, path: str) -> None:
+    """Write the 7-field artist means table (id, then six means) without a header."""
+    write_csv(df.select(schemas.ARTIST_AVERAGES.fieldNames()), path, header=False)
+
+
+def read_artist_averages(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headerless artist means table; it can replace the means that
+    the catalogue job would otherwise compute from the songs."""
+    return read_csv(spark, path, schemas.ARTIST_AVERAGES, header=False)
+
+
 def write_merged_songs(df: DataFrame, path: str) -> None:
     """Write the 17-field merged song table without a header."""
     write_csv(df.select(schemas.MERGED_SONGS.fieldNames()), path, header=False)
