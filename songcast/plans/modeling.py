@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songcast import schemas, workspace
+from songcast.functions import names
 from songcast.operators import cleaning, models, profiling
 from songcast.plans import build, serving
 from songcast.sources import written
@@ -184,13 +185,26 @@ def predict_downloads(
     model = models.load_model(spark, path)
     scored = predictions(model, serving.prediction_examples(spark, tables_dir), unknown)
     out = out_path or workspace.work_dir(spark, tables_dir, "predictions" if unknown == "defaults" else "predictions_zero_unknown")
-    keyed = scored.select("query_id", "key", "matched", "prediction")
-    # The keyed rows are written beside the bare column, so the returned
-    # frame is read from storage rather than recomputed.
-    written.write_csv(keyed, out + "_keyed", header=True)
-    keyed_back = written.read_csv(spark, out + "_keyed", keyed.schema, header=True)
+    # The keyed rows (with their labels) are written beside the bare column,
+    # so the returned frame and the error report are read from storage
+    # rather than recomputed.
+    written.write_csv(scored, out + "_keyed", header=True)
+    keyed_back = written.read_csv(spark, out + "_keyed", scored.schema, header=True)
     written.write_predictions(keyed_back, out)
-    return keyed_back
+    written.write_csv(rmse_report(keyed_back), out + "_rmse", header=True, single_file=True)
+    return keyed_back.select("query_id", "key", "matched", "prediction")
+
+
+def rmse_report(scored: DataFrame) -> DataFrame:
+    """One row: rows and rmse over all requests and over matched ones."""
+    err = F.col("label").cast("double") - F.col("prediction")
+    sq = err * err
+    return scored.agg(
+        F.count(F.lit(1)).alias("rows_all"),
+        F.sqrt(F.avg(sq)).alias("rmse_all"),
+        F.count_if(F.col("matched")).alias("rows_matched"),
+        F.sqrt(F.avg(F.when(F.col("matched"), sq))).alias("rmse_matched"),
+    )
 
 
 def predict_downloads_zero_unknown(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -202,14 +216,7 @@ def prediction_rmse(spark: SparkSession, tables_dir: str, model_path: str | None
     """Error of served predictions over all requests and matched ones."""
     path = model_path or preset_model_path(spark, tables_dir)
     scored = predictions(models.load_model(spark, path), serving.prediction_examples(spark, tables_dir))
-    err = F.col("label").cast("double") - F.col("prediction")
-    sq = err * err
-    return scored.agg(
-        F.count(F.lit(1)).alias("rows_all"),
-        F.sqrt(F.avg(sq)).alias("rmse_all"),
-        F.count_if(F.col("matched")).alias("rows_matched"),
-        F.sqrt(F.avg(F.when(F.col("matched"), sq))).alias("rmse_matched"),
-    )
+    return rmse_report(scored)
 
 
 # ------------------------------------------------------------ experiments
@@ -280,7 +287,7 @@ def feature_ablation(
     training = build.written_training_table(spark, tables_dir)
     rows = cleaning.drop_incomplete_rows(training, schemas.CANDIDATES + ["downloads"])
     labelled = rows.select(*schemas.CANDIDATES, "downloads", "artist_name", "title").withColumn("label", F.col("downloads"))
-    labelled = labelled.withColumn("key", F.concat_ws("_", "artist_name", "title"))
+    labelled = labelled.withColumn("key", names.lookup_key("artist_name", "title", "strict"))
     split = split_frame(labelled, seed, key_cols=["key"] + schemas.MODEL_INPUTS + ["downloads"])
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     variants = [("none", schemas.CANDIDATES)] + [
