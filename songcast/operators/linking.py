@@ -91,7 +91,18 @@ def build_training_table(
 
 def lookup_features(queries: DataFrame, store: DataFrame) -> DataFrame:
     """Left-join requests to the store by key; unmatched requests keep one
-    row with `matched` false and null values. Null keys match nothing."""
+    row with `matched` false and null values. Null keys match nothing.
+
+    A request batch is small and the store grows with the catalogue. The
+    preserved (request) side of a left join cannot be broadcast, so for a
+    batch the store is first reduced to the requested keys with a semi
+    join, whose small key side adaptive execution can broadcast. The store
+    is then scanned once but never shuffled. A streaming batch joins the
+    fixed store directly.
+    """
+    if not queries.isStreaming:
+        wanted = queries.select("key").filter(F.col("key").isNotNull()).distinct()
+        store = store.join(wanted, "key", "left_semi")
     marked = store.withColumn("matched", F.lit(True))
     joined = queries.join(marked, "key", "left")
     return joined.withColumn("matched", F.coalesce(F.col("matched"), F.lit(False)))

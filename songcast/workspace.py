@@ -24,6 +24,9 @@ from songcast import __version__
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
+# Session setting naming the environment whose outputs a job reads and writes.
+NAMESPACE_SETTING = "songcast.namespace"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints."""
@@ -55,10 +58,13 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder for the artefacts a job derives from the tables in `tables_dir`.
 
     The library version is part of the path, so tables written by another
-    version of the jobs are never mistaken for current ones.
+    version of the jobs are never mistaken for current ones. The session
+    setting `songcast.namespace` (default `default`) separates independent
+    environments, such as test runs and production, in one shared folder.
     """
     version = "v" + __version__
-    return "/".join([shared_root(spark), "songcast", version, dataset_tag(tables_dir), *parts])
+    namespace = spark.conf.get(NAMESPACE_SETTING, "default")
+    return "/".join([shared_root(spark), "songcast", namespace, version, dataset_tag(tables_dir), *parts])
 
 
 _PATH_LOCKS: dict[str, threading.RLock] = {}
