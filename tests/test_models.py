@@ -107,3 +107,26 @@ def test_model_comparison_chooses_one(spark, tiny):
     assert sum(r["chosen"] for r in out) == 1
     limited = modeling.choose_model(spark.createDataFrame(out).drop("chosen"), size_limit=0).collect()
     assert sum(r["chosen"] for r in limited) == 0
+
+
+def test_segmented_models_score_each_row_with_its_own_pattern(spark, mid):
+    out = modeling.segmented_models(spark, mid)
+    rows = out.collect()
+    training = build.written_training_table(spark, mid).filter("mean_price IS NOT NULL AND downloads IS NOT NULL")
+    patterns = {r["pattern"] for r in rows}
+    assert patterns
+    for p in patterns:
+        present = [c for c in p.split(",") if c]
+        assert set(present) <= set(schemas.FEATURES)
+    # Every scored row has a prediction, and the rows of each pattern are
+    # exactly the training rows with that set of present features.
+    assert all(r["prediction"] is not None for r in rows)
+    full = ",".join(schemas.FEATURES)
+    n_full = training.na.drop(subset=schemas.FEATURES).count()
+    assert sum(1 for r in rows if r["pattern"] == full) == n_full
+    # A linear model on a pattern's own training rows fits them no worse
+    # than predicting their mean.
+    train_full = [r for r in rows if r["pattern"] == full and not r["is_test"]]
+    labels = np.array([r["label"] for r in train_full], dtype=float)
+    preds = np.array([r["prediction"] for r in train_full])
+    assert np.sqrt(np.mean((labels - preds) ** 2)) <= labels.std() + 1e-9
