@@ -93,7 +93,7 @@ def valid_downloads(downloads: DataFrame, mode: str = "basic") -> DataFrame:
     return names.normalize_names(filter_valid_downloads(downloads), mode=mode)
 
 
-def valid_plays(plays: DataFrame) -> DataFrame:
+def filter_valid_plays(plays: DataFrame) -> DataFrame:
     """Listening triplets whose count is an integer, count as int."""
     return plays.select("user_id", "song_id", parse_int("play_count").alias("play_count")).filter(
         F.col("play_count").isNotNull()
@@ -163,6 +163,23 @@ def fill_feature_defaults(df: DataFrame, defaults: dict | None = None) -> DataFr
     return df.na.fill(present) if present else df
 
 
+def apply_layout(df: DataFrame, layout: str) -> DataFrame:
+    """Rename a training file's columns by position into `layout`'s names
+    (for files whose header names differ) and cast them to its types."""
+    target, _ = schemas.LAYOUTS[layout] if layout in schemas.LAYOUTS else (None, None)
+    if target is None:
+        raise ValueError(f"unknown layout {layout!r}; expected one of {sorted(schemas.LAYOUTS)}")
+    if len(df.columns) != len(target.fields):
+        raise ValueError(f"layout {layout!r} has {len(target.fields)} columns, the data has {len(df.columns)}")
+    renamed = df.toDF(*target.fieldNames())
+    return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+
+
+def add_lookup_key(df: DataFrame, mode: str = "strict", artist: str = "artist_name", title: str = "title") -> DataFrame:
+    """Add `key`, the normalised `<artist>_<title>` used to look songs up."""
+    return df.withColumn("key", names.lookup_key(artist, title, mode))
+
+
 def drop_incomplete_rows(df: DataFrame, cols=None) -> DataFrame:
     """Drop rows holding a null (or NaN) in any of `cols` (all by default)."""
     return df.na.drop(how="any", subset=list(cols) if cols else None)

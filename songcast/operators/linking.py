@@ -75,6 +75,15 @@ def join_play_totals(df: DataFrame, totals: DataFrame, how: str = "left") -> Dat
 TRAINING_COLUMNS = schemas.TRAINING_TABLE.fieldNames()
 
 
+def join_all_inner(songs: DataFrame, downloads: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """The strictest linking: songs with all six features present (no
+    repair), inner-joined to sales by name, then to jam counts by track and
+    play totals by song. Songs without jams or plays drop out."""
+    complete = cleaning.drop_incomplete_rows(songs, schemas.FEATURES)
+    pairs = join_downloads(complete, downloads)
+    return join_play_totals(join_jam_counts(pairs, counts, "inner"), totals, "inner")
+
+
 def build_training_table(
     repaired_songs: DataFrame,
     downloads: DataFrame,

@@ -50,6 +50,16 @@ def assemble_features(df: DataFrame, cols: list[str], output: str = "features")
     return df.withColumn(output, F.array(*[F.col(c).cast("double") for c in cols]))
 
 
+def select_label_features(df: DataFrame, cols: list[str], label: str = "downloads", keep=()) -> DataFrame:
+    """(`label`, `features`) from a label column and named inputs in order,
+    plus any columns in `keep`."""
+    return df.select(
+        F.col(label).alias("label"),
+        F.array(*[F.col(c).cast("double") for c in cols]).alias("features"),
+        *keep,
+    )
+
+
 def make_pipeline(algorithm: str, input_cols: list[str], seed: int = 42, **params) -> Pipeline:
     """Assembler plus regressor for `algorithm` (linear, random_forest, gbt).
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from songcast import schemas, workspace
 from songcast.functions import names
-from songcast.operators import cleaning, linking
+from songcast.operators import cleaning, linking, models
 from songcast.sources import tables, written
 
 
@@ -43,7 +43,7 @@ def valid_downloads(spark: SparkSession, tables_dir: str, mode: str = "basic") -
 
 def valid_play_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listening triplets whose count is an integer."""
-    return cleaning.valid_plays(tables.play_triplets(spark, tables_dir))
+    return cleaning.filter_valid_plays(tables.play_triplets(spark, tables_dir))
 
 
 def parsed_query_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,11 +186,9 @@ def _complete_song_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_inner_join_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = _complete_song_sales(spark, tables_dir)
-    joined = linking.join_play_totals(
-        linking.join_jam_counts(pairs, jam_counts(spark, tables_dir), "inner"),
-        play_totals(spark, tables_dir),
-        "inner",
+    songs = names.normalize_names(parsed_song_info(spark, tables_dir), mode="basic")
+    joined = linking.join_all_inner(
+        songs, valid_downloads(spark, tables_dir, "basic"), jam_counts(spark, tables_dir), play_totals(spark, tables_dir)
     )
     return joined.select(schemas.INNER13.fieldNames())
 
@@ -236,10 +234,7 @@ def to_examples(df: DataFrame, layout: str) -> DataFrame:
     rows with any null dropped, then the label and the layout's vector order."""
     _, order = schemas.LAYOUTS[layout]
     clean = cleaning.drop_incomplete_rows(cleaning.distinct_rows(df))
-    return clean.select(
-        F.col("downloads").alias("label"),
-        F.array(*[F.col(c).cast("double") for c in order]).alias("features"),
-    )
+    return models.select_label_features(clean, order)
 
 
 def training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,8 +263,7 @@ def build_feature_store(training: DataFrame) -> DataFrame:
     """Key each training row by strict artist and title, keep the seven
     inputs and the download count, and drop exact repeats. The key is not
     made unique: one key with different values keeps every version."""
-    keyed = training.withColumn("key", names.lookup_key("artist_name", "title", "strict"))
-    return keyed.select(STORE_COLUMNS).distinct()
+    return cleaning.add_lookup_key(training, "strict").select(STORE_COLUMNS).distinct()
 
 
 def feature_store_path(spark: SparkSession, tables_dir: str) -> str:

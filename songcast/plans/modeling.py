@@ -13,7 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songcast import schemas, workspace
@@ -367,3 +367,36 @@ def sampled_feature_correlations(spark: SparkSession, tables_dir: str, fraction:
     """Correlations of the seven model inputs with downloads over a sample."""
     sample = experiment_sample(spark, tables_dir, fraction, seed)
     return profiling.feature_correlations(sample, schemas.MODEL_INPUTS)
+
+
+def model_feature_importances(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Importance of each model input in a saved model (default: the
+    serving model), ranked.
+
+    Tree models report MLlib's impurity-based importances. A linear model
+    reports |coefficient| times the input's standard deviation over the
+    store's training rows, normalised to sum to 1.
+    """
+    path = model_path or preset_model_path(spark, tables_dir)
+    pipeline = models.load_model(spark, path)
+    inputs = pipeline.stages[0].getInputCols()
+    reg = pipeline.stages[-1]
+    if hasattr(reg, "featureImportances"):
+        weights = [float(w) for w in reg.featureImportances.toArray()]
+        table = spark.createDataFrame(list(zip(inputs, weights)), "feature string, weight double")
+    else:
+        coefs = spark.createDataFrame(
+            [(c, float(abs(w))) for c, w in zip(inputs, reg.coefficients.toArray())], "feature string, coef double"
+        )
+        train = store_split(spark, tables_dir).filter(~F.col("is_test"))
+        spreads = profiling.stack_wide(
+            train.agg(*[F.stddev_pop(c).alias(f"{c}__std") for c in inputs]), inputs, ["std"], "feature"
+        )
+        table = coefs.join(spreads, "feature").select("feature", (F.col("coef") * F.col("std")).alias("weight"))
+    total = F.sum("weight").over(Window.partitionBy())
+    ranked = table.select(
+        F.lit(models.algorithm_of(path)).alias("algorithm"),
+        "feature",
+        F.try_divide(F.col("weight"), total).alias("importance"),
+    )
+    return ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))

@@ -468,6 +468,20 @@ STREAMING_DAILY_TRACK_JAMS_SQL = (
     "FROM jam_links WHERE jammed_at IS NOT NULL GROUP BY 1, 2"
 )
 
+ARTIST_DOWNLOAD_SUMMARY_SQL = (
+    f"WITH training AS ({TRAINING_TABLE_SQL}) SELECT artist_name, count(*) AS rows, "
+    "count(DISTINCT track_id) AS tracks, count(DISTINCT song_id) AS songs, "
+    "CAST(sum(downloads) AS BIGINT) AS total_downloads, avg(mean_price) AS avg_price FROM training GROUP BY artist_name"
+)
+
+JAM_ARRIVAL_DELAY_PROFILE_SQL = (
+    "WITH d AS (SELECT CAST(floor((epoch_us(arrived_at) - epoch_us(jammed_at)) / 86400000000) AS INTEGER) AS delay_days "
+    "FROM jam_links WHERE jammed_at IS NOT NULL), c AS (SELECT delay_days, count(*) AS rows FROM d GROUP BY delay_days) "
+    "SELECT delay_days, rows, rows / sum(rows) OVER () AS share, "
+    "sum(rows) OVER (ORDER BY delay_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(rows) OVER () "
+    "AS cumulative_share FROM c"
+)
+
 ORACLE_SQL = {
     "parsed_song_info": PARSED_SONG_INFO_SQL,
     "song_name_keys": SONG_NAME_KEYS_SQL,
@@ -517,4 +531,6 @@ ORACLE_SQL = {
     "streaming_play_totals": PLAY_TOTALS_SQL,
     "streaming_daily_track_jams": STREAMING_DAILY_TRACK_JAMS_SQL,
     "streaming_training_table_refresh": TRAINING_TABLE_SQL,
+    "artist_download_summary": ARTIST_DOWNLOAD_SUMMARY_SQL,
+    "jam_arrival_delay_profile": JAM_ARRIVAL_DELAY_PROFILE_SQL,
 }

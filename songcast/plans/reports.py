@@ -4,7 +4,7 @@ distributed aggregation; row-level listings keep every qualifying row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songcast import schemas
@@ -365,3 +365,42 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             "unmatched_lookup_rows": lookups.filter(~F.col("matched")),
         }
     )
+
+
+# ------------------------------------------------------------ additions
+
+def artist_download_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per linked artist (basic-normalised name in the training table): sale
+    rows, distinct tracks and songs, total downloads and mean price, to see
+    which artists drive downloads."""
+    training = build.written_training_table(spark, tables_dir)
+    return training.groupBy("artist_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("track_id").alias("tracks"),
+        F.count_distinct("song_id").alias("songs"),
+        F.sum(F.col("downloads").cast("bigint")).alias("total_downloads"),
+        F.avg("mean_price").alias("avg_price"),
+    )
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def jam_arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late jam lines arrive: rows per whole day of delay between making
+    and arrival, with the share and cumulative share of dated rows. The
+    cumulative share at a delay is the fraction of rows that a streaming
+    watermark of that many days would still accept."""
+    jams = tables.jam_links(spark, tables_dir).filter(F.col("jammed_at").isNotNull())
+    delay = F.floor((F.unix_micros("arrived_at") - F.unix_micros("jammed_at")) / F.lit(_DAY_MICROS)).cast("int")
+    per_day = jams.groupBy(delay.alias("delay_days")).agg(F.count(F.lit(1)).alias("rows"))
+    # One row per distinct delay (a few dozen), so a single-partition window
+    # over the aggregate is cheap.
+    total = F.sum("rows").over(Window.partitionBy())
+    running = F.sum("rows").over(Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, 0))
+    return per_day.select(
+        "delay_days",
+        "rows",
+        (F.col("rows") / total).alias("share"),
+        (running / total).alias("cumulative_share"),
+    )

@@ -79,6 +79,15 @@ def read_training_file(spark: SparkSession, path: str, layout: str = "named15")
     return read_csv(spark, path, schema, header=True)
 
 
+def scan_training_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a comma-separated file with a header: by `schema` when given
+    (names checked against the header), else with inferred types, which
+    costs an extra pass over the file."""
+    if schema is not None:
+        return read_csv(spark, path, schema, header=True)
+    return spark.read.options(**CSV_OPTIONS).option("header", True).option("inferSchema", True).csv(path)
+
+
 def write_layout(df: DataFrame, path: str, layout: str) -> None:
     """Write a training file in `layout`'s column order, with a header."""
     schema, _ = schemas.LAYOUTS[layout]

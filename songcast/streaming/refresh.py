@@ -91,7 +91,7 @@ class TrainingTableRefresh:
         """Stream jam and listening lines into the table until all that has
         arrived is merged; returns the table."""
         jam_events = jams.select(F.lit("jam").alias("kind"), F.col("track_id").alias("key"), F.lit(1).cast("bigint").alias("n"))
-        play_events = cleaning.valid_plays(plays).select(
+        play_events = cleaning.filter_valid_plays(plays).select(
             F.lit("play").alias("kind"), F.col("song_id").alias("key"), F.col("play_count").cast("bigint").alias("n")
         )
         totals = jam_events.unionByName(play_events).groupBy("kind", "key").agg(F.sum("n").alias("total"))

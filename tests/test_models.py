@@ -130,3 +130,14 @@ def test_segmented_models_score_each_row_with_its_own_pattern(spark, mid):
     labels = np.array([r["label"] for r in train_full], dtype=float)
     preds = np.array([r["prediction"] for r in train_full])
     assert np.sqrt(np.mean((labels - preds) ** 2)) <= labels.std() + 1e-9
+
+
+def test_feature_importances_rank_price_first(spark, mid):
+    modeling.train_linear_model(spark, mid)
+    name = models.model_name("linear", "feature_store", {"seed": 42})
+    path = models.latest_model(spark, modeling.models_dir(spark, mid), name)
+    rows = modeling.model_feature_importances(spark, mid, path).collect()
+    assert sorted(r["feature"] for r in rows) == sorted(schemas.MODEL_INPUTS)
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert [r["rank"] for r in sorted(rows, key=lambda r: r["rank"])] == list(range(1, 8))
+    assert min(rows, key=lambda r: r["rank"])["feature"] == "mean_price"

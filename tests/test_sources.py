@@ -50,7 +50,7 @@ def test_song_text_scan_picks_positions(spark, scratch):
 def test_plays_and_queries_text_scans(spark, scratch):
     plays = os.path.join(scratch, "plays.txt")
     _write(plays, ["user\tsong\tcount", "u1\tS1\t3", "u1\tS1\t3.0", "u2\tS2"])
-    got = cleaning.valid_plays(text.scan_plays(spark, plays)).collect()
+    got = cleaning.filter_valid_plays(text.scan_plays(spark, plays)).collect()
     assert [(r["user_id"], r["song_id"], r["play_count"]) for r in got] == [("u1", "S1", 3)]
     queries = os.path.join(scratch, "queries.txt")
     _write(queries, ["Band;Song", "Band;Song;1.0;5;good"])

@@ -81,7 +81,7 @@ def test_play_totals_stream_equals_batch(spark, odd, scratch):
         os.path.join(scratch, "t"),
         os.path.join(scratch, "c"),
     )
-    a, b = diff(out.collect(), linking.play_totals(cleaning.valid_plays(plays)).collect())
+    a, b = diff(out.collect(), linking.play_totals(cleaning.filter_valid_plays(plays)).collect())
     assert not a and not b
 
 
