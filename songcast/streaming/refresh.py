@@ -2,11 +2,12 @@
 
 The training table's catalogue and sales side is fixed; its `jam_count`
 and `taste_count` change as jam and listening lines arrive. The table is
-stored in hash buckets of `track_id` (one folder per bucket). Each
-micro-batch carries the new running totals of the tracks and songs it
-touched; only the buckets holding an affected row are recomputed and
-replaced (dynamic partition overwrite), so a batch rewrites a bounded
-share of the table instead of all of it. Totals, not increments, are
+stored in hash buckets of `track_id` (one folder per bucket), beside a
+small map from each song to the buckets holding its rows. Each micro-batch
+carries the new running totals of the tracks and songs it touched; the
+touched buckets follow from those keys alone, and only those buckets are
+read, recomputed and replaced (dynamic partition overwrite), so a batch
+costs a bounded share of the table instead of all of it. Totals, not increments, are
 merged, so replaying a batch after a failure gives the same table.
 """
 
@@ -29,18 +30,27 @@ class TrainingTableRefresh:
         self.path = path.rstrip("/")
         self.buckets = int(buckets)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("track_id"), F.lit(self.buckets)).cast("int")
+    def _bucket(self, col: str = "track_id") -> F.Column:
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
+
+    @property
+    def song_map_path(self) -> str:
+        return self.path + "_song_buckets"
 
     def initialise(self, spark: SparkSession, training: DataFrame) -> None:
-        """Write the table with zero counts, unless a previous run did."""
+        """Write the table with zero counts, and the map from each song to
+        the buckets holding its rows, unless a previous run did."""
         try:
-            spark.read.text(self.path + "/_SUCCESS")
+            spark.read.text(self.song_map_path + "/_SUCCESS")
             return
         except AnalysisException:
             pass
         base = training.withColumns({"jam_count": F.lit(0).cast("bigint"), "taste_count": F.lit(0).cast("bigint")})
         base.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(self.path)
+        # Catalogue and sales are fixed, so the song-to-bucket map never
+        # changes; it is written after the table, as the completion marker.
+        table = spark.read.parquet(self.path)
+        table.select("song_id", "bucket").distinct().write.mode("overwrite").parquet(self.song_map_path)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).select(TRAINING_COLUMNS)
@@ -56,9 +66,13 @@ class TrainingTableRefresh:
             F.col("key").alias("song_id"), F.col("total").alias("_new_taste")
         )
         current = spark.read.parquet(self.path)
+        # Touched buckets come from the updated keys alone: a track's bucket
+        # is a hash of its id, and a song's buckets come from the small
+        # song map. The table itself is read only in those buckets.
+        song_map = spark.read.parquet(self.song_map_path)
         touched = (
-            current.join(jam, "track_id", "left_semi").select("bucket")
-            .unionByName(current.join(play, "song_id", "left_semi").select("bucket"))
+            jam.select(self._bucket().alias("bucket"))
+            .unionByName(song_map.join(play, "song_id", "left_semi").select("bucket"))
             .distinct()
         )
         # At most `buckets` values, so collecting them is bounded.
