@@ -118,6 +118,12 @@ def parse_query_lines(queries: DataFrame, mode: str = "strict") -> DataFrame:
     )
 
 
+def query_line_key(line: str = "line", mode: str = "strict") -> Column:
+    """The lookup key of a raw request line, as one expression."""
+    parts = F.split(F.col(line), ";", -1)
+    return names.lookup_key(F.get(parts, 0), F.get(parts, 1), mode)
+
+
 def impute_song_hotness(averages: DataFrame) -> DataFrame:
     """An artist with no song hotness at all takes their artist hotness."""
     return averages.withColumn(

@@ -11,7 +11,6 @@ rerun after lost executors, resume from the file instead of recomputing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from songcast import schemas, workspace
 from songcast.functions import names

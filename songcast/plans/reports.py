@@ -36,7 +36,7 @@ def raw_input_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, exact repeats and rows failing each raw table's rule.
 
     Never raises on bad data: bad rows are counted. Each table costs one
-    aggregation pass plus one distinct count.
+    grouped aggregation (see `_quality_row`).
     """
     songs = tables.song_info(spark, tables_dir)
     song_bad = F.lit(False)
@@ -47,7 +47,7 @@ def raw_input_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     blank_track = F.coalesce(F.length(F.regexp_replace("track_id", r"^\s+|\s+$", "")) == 0, F.lit(False))
     plays = tables.play_triplets(spark, tables_dir)
     queries = tables.query_lines(spark, tables_dir)
-    query_key = names.lookup_key(F.get(F.split("line", ";", -1), 0), F.get(F.split("line", ";", -1), 1), "strict")
+    query_key = cleaning.query_line_key("line")
     parts = [
         _quality_row("song_info", songs, song_bad),
         _quality_row("download_stats", sales, ~cleaning.download_flags()[1]),
