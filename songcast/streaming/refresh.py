@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from songcast import schemas
@@ -101,20 +102,21 @@ class TrainingTableRefresh:
             )
         updates.unpersist()
 
-    def run(self, spark: SparkSession, jams: DataFrame, plays: DataFrame, checkpoint: str) -> DataFrame:
-        """Stream jam and listening lines into the table until all that has
-        arrived is merged; returns the table."""
+    def start(
+        self, jams: DataFrame, plays: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
+        """Start merging jam and listening lines into the table: every
+        `interval`, or once over everything that has arrived."""
         jam_events = jams.select(F.lit("jam").alias("kind"), F.col("track_id").alias("key"), F.lit(1).cast("bigint").alias("n"))
         play_events = cleaning.filter_valid_plays(plays).select(
             F.lit("play").alias("kind"), F.col("song_id").alias("key"), F.col("play_count").cast("bigint").alias("n")
         )
         totals = jam_events.unionByName(play_events).groupBy("kind", "key").agg(F.sum("n").alias("total"))
-        query = (
-            totals.writeStream.outputMode("update")
-            .foreachBatch(self.merge)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        writer = totals.writeStream.outputMode("update").foreachBatch(self.merge).option("checkpointLocation", checkpoint)
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        return writer.start()
+
+    def run(self, spark: SparkSession, jams: DataFrame, plays: DataFrame, checkpoint: str) -> DataFrame:
+        """Merge all jam and listening lines that have arrived; returns the table."""
+        self.start(jams, plays, checkpoint).awaitTermination()
         return self.table(spark)

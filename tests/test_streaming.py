@@ -119,3 +119,43 @@ def test_query_predictions_stream_equals_serving(spark, tiny, scratch):
     batch = modeling.predictions(model, serving.prediction_examples(spark, tiny)).drop("label")
     a, b = diff(out.collect(), batch.collect())
     assert not a and not b
+
+
+def test_continuous_jam_counts_pick_up_new_files(spark, tiny, scratch):
+    jams = tables.jam_links(spark, tiny)
+    staged = os.path.join(scratch, "staged")
+    _land(jams, staged, 2, "arrived_at")
+    parts = _files(staged)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    os.rename(parts[0], os.path.join(landing, "a"))
+    table = os.path.join(scratch, "t")
+    query = jobs.start_jam_counts(
+        jobs.read_stream(spark, landing + "/*", "jam_links", by_name=False), table, os.path.join(scratch, "c"), "1 second"
+    )
+    try:
+        query.processAllAvailable()
+        os.rename(parts[1], os.path.join(landing, "b"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    current = jobs.KeyedUpdates(table, ["track_id"], ["jam_count"]).current(spark, jobs.JAM_COUNTS[0])
+    a, b = diff(current.collect(), linking.jam_counts(jams).collect())
+    assert not a and not b
+
+
+def test_refresh_batch_replay_is_idempotent(spark, tiny, scratch):
+    refresh = TrainingTableRefresh(os.path.join(scratch, "table"), buckets=4)
+    refresh.initialise(spark, build.build_training_table(spark, tiny))
+    updates = spark.createDataFrame(
+        [("jam", r["track_id"], 7) for r in build.build_training_table(spark, tiny).limit(3).collect()]
+        + [("play", r["song_id"], 11) for r in build.build_training_table(spark, tiny).limit(2).collect()],
+        "kind string, key string, total bigint",
+    )
+    refresh.merge(updates, 0)
+    once = refresh.table(spark).collect()
+    refresh.merge(updates, 0)
+    twice = refresh.table(spark).collect()
+    a, b = diff(once, twice)
+    assert not a and not b
+    assert sum(r["jam_count"] == 7 for r in once) >= 3
