@@ -159,3 +159,21 @@ def test_refresh_batch_replay_is_idempotent(spark, tiny, scratch):
     a, b = diff(once, twice)
     assert not a and not b
     assert sum(r["jam_count"] == 7 for r in once) >= 3
+
+
+def test_published_table_compaction_keeps_latest_values(spark, scratch):
+    from songcast.streaming.tables import KeyedUpdates
+
+    table = KeyedUpdates(os.path.join(scratch, "kv"), ["k"], ["v"], compact_every=2)
+    expected = {}
+    for batch in range(7):
+        rows = [(f"k{(batch * 3 + i) % 5}", batch * 10 + i) for i in range(3)]
+        for k, v in rows:
+            expected[k] = v
+        df = spark.createDataFrame(rows, "k string, v bigint")
+        table.publish(df, batch)
+        if batch == 4:
+            table.publish(df, batch)  # a replayed batch rewrites the same values
+        got = {r["k"]: r["v"] for r in table.current(spark, "k string, v bigint").collect()}
+        assert got == expected
+    assert os.path.isdir(os.path.join(scratch, "kv_snapshots", "upto=6"))
