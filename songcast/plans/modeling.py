@@ -315,13 +315,15 @@ def segmented_models(
     """One model per pattern of available features, each row scored by the
     model of its own pattern.
 
-    Rows of the training table are grouped by which of the six features are
-    present; each pattern with at least `min_rows` training rows gets a
-    model fitted on its present features plus the price. Returns every
-    row of those patterns, training and test, with its pattern, split side
-    and the prediction of its own pattern's model; the scored rows are
-    written under the work folder. The loop runs once per pattern, and
-    there are at most 2^6 patterns.
+    Rows of the training table (with price and downloads) are grouped by
+    which of the six features are present; each pattern with at least
+    `min_rows` training rows gets a model fitted on its present features
+    plus the price. Rows of rarer patterns are scored by a price-only model
+    fitted on all training rows, so every row gets a prediction. Returns
+    every row with its pattern, the pattern of the model that scored it,
+    its split side, label and prediction; the scored rows are written
+    under the work folder. There are at most 2^6 patterns, so the loop
+    over them is short.
     """
     training = build.written_training_table(spark, tables_dir)
     rows = training.filter(F.col("mean_price").isNotNull() & F.col("downloads").isNotNull())
@@ -329,21 +331,20 @@ def segmented_models(
     rows = rows.withColumns({"pattern": pattern, "label": F.col("downloads")})
     split = split_frame(rows, seed, key_cols=["artist_name", "title", "track_id", "song_id", "mean_price", "downloads"])
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    columns = ["track_id", "song_id", "pattern", "model_pattern", "is_test", "label", "prediction"]
     try:
-        sizes = (
-            split.filter(~F.col("is_test")).groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_rows)
-        )
+        sizes = split.filter(~F.col("is_test")).groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
         # The number of patterns is bounded by 2^6, so this list is small.
-        patterns = [r["pattern"] for r in sizes.collect()]
+        modelled = [r["pattern"] for r in sizes.filter(F.col("n") >= min_rows).collect()]
         outputs = []
-        for p in patterns:
+        for p in modelled:
             inputs = [c for c in p.split(",") if c] + ["mean_price"]
             part = split.filter(F.col("pattern") == p)
             model = models.make_pipeline(algorithm, inputs, seed=seed).fit(part.filter(~F.col("is_test")))
-            scored = models.score(model, part)
-            outputs.append(scored.select("track_id", "song_id", "pattern", "is_test", "label", "prediction"))
-        if not outputs:
-            return spark.createDataFrame([], "track_id string, song_id string, pattern string, is_test boolean, label int, prediction double")
+            outputs.append(models.score(model, part).withColumn("model_pattern", F.lit(p)).select(columns))
+        rare = split.filter(~F.col("pattern").isin(modelled)) if modelled else split
+        fallback = models.make_pipeline(algorithm, ["mean_price"], seed=seed).fit(split.filter(~F.col("is_test")))
+        outputs.append(models.score(fallback, rare).withColumn("model_pattern", F.lit("")).select(columns))
         out = outputs[0]
         for o in outputs[1:]:
             out = out.unionByName(o)
