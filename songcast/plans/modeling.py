@@ -277,12 +277,18 @@ def choose_model(table: DataFrame, size_limit: int | None = None) -> DataFrame:
 
 
 def feature_ablation(
-    spark: SparkSession, tables_dir: str, num_trees: int = 100, max_depth: int = 15, seed: int = 42, parallelism: int = 4
+    spark: SparkSession,
+    tables_dir: str,
+    num_trees: int = 100,
+    max_depth: int = 15,
+    seed: int = 42,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Forest hold-out error with all nine candidates and with each left out.
 
     The ten fits share one persisted split and run as concurrent Spark jobs
-    from a small thread pool, so the cluster is not idle between fits.
+    from a thread pool (all ten at once by default), so executors are not
+    idle while any one fit is between tree levels.
     """
     training = build.written_training_table(spark, tables_dir)
     rows = cleaning.drop_incomplete_rows(training, schemas.CANDIDATES + ["downloads"])
@@ -302,7 +308,7 @@ def feature_ablation(
         return (left_out, len(inputs), r["rmse"])
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism or len(variants))) as pool:
             results = list(pool.map(run, variants))
     finally:
         split.unpersist()
