@@ -177,3 +177,12 @@ def test_published_table_compaction_keeps_latest_values(spark, scratch):
         got = {r["k"]: r["v"] for r in table.current(spark, "k string, v bigint").collect()}
         assert got == expected
     assert os.path.isdir(os.path.join(scratch, "kv_snapshots", "upto=6"))
+
+
+def test_registered_stream_reads_a_table_folder(spark, tiny, scratch):
+    # A copy of the tables where jam_links is a folder of part files.
+    folder = os.path.join(scratch, "tables")
+    tables.jam_links(spark, tiny).repartition(3).write.parquet(os.path.join(folder, "jam_links.parquet"))
+    out = jobs.streaming_jam_counts(spark, folder)
+    a, b = diff(out.collect(), linking.jam_counts(tables.jam_links(spark, tiny)).collect())
+    assert not a and not b
