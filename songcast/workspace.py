@@ -88,12 +88,3 @@ def is_complete(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists (file or folder)."""
-    try:
-        spark.read.format("binaryFile").load(path).schema
-        return True
-    except AnalysisException:
-        return False
