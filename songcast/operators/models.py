@@ -174,3 +174,40 @@ def rmse_row(scored: DataFrame, label: str = "label") -> DataFrame:
     """(rows, rmse) of a scored frame; rmse null when it has no rows."""
     err = F.col(label).cast("double") - F.col("prediction")
     return scored.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
+
+
+def tree_predictions(model: PipelineModel, df: DataFrame, output: str = "tree_predictions") -> DataFrame:
+    """Append each tree's prediction of a forest pipeline as an array.
+
+    Every tree scores through its own MLlib transform (JVM-side), one
+    column per tree, gathered into one array column.
+    """
+    forest = model.stages[-1]
+    if not hasattr(forest, "trees"):
+        raise ValueError("tree predictions need a forest model")
+    out = model.stages[0].transform(df)
+    cols = []
+    for i, tree in enumerate(forest.trees):
+        col = f"_tree_{i}"
+        out = tree.copy().setFeaturesCol(VECTOR_COL).setPredictionCol(col).transform(out)
+        cols.append(col)
+    return out.withColumn(output, F.array(*cols)).drop(*cols, VECTOR_COL)
+
+
+def spread_of(values: str, lower: float = 0.1, upper: float = 0.9) -> dict[str, Column]:
+    """Mean, nearest-rank lower and upper quantiles, and standard deviation
+    of an array<double> column, as built-in array expressions."""
+    n = F.size(values)
+    ordered = F.array_sort(values)
+    mean = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / n
+
+    def rank(q):
+        return F.greatest(F.lit(1), F.ceil(F.lit(float(q)) * n).cast("int"))
+
+    var = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n
+    return {
+        "mean": mean,
+        "lower": F.element_at(ordered, rank(lower)),
+        "upper": F.element_at(ordered, rank(upper)),
+        "spread": F.sqrt(var),
+    }

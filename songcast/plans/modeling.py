@@ -407,3 +407,43 @@ def model_feature_importances(spark: SparkSession, tables_dir: str, model_path:
         F.try_divide(F.col("weight"), total).alias("importance"),
     )
     return ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+
+
+def forest_model_path(spark: SparkSession, tables_dir: str, num_trees: int = 100, max_depth: int = 15, seed: int = 42) -> str:
+    """Latest saved forest with these settings, trained first when none exists."""
+    params = {"num_trees": num_trees, "max_depth": max_depth, "seed": seed}
+    name = models.model_name("random_forest", "feature_store", params)
+    with workspace.exclusive(f"{models_dir(spark, tables_dir)}/{name}"):
+        path = models.latest_model(spark, models_dir(spark, tables_dir), name)
+        if path is None:
+            train_random_forest_model(spark, tables_dir, num_trees, max_depth, seed)
+            path = models.latest_model(spark, models_dir(spark, tables_dir), name)
+    return path
+
+
+def prediction_intervals(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, lower: float = 0.1, upper: float = 0.9
+) -> DataFrame:
+    """Served predictions with the spread of the forest's trees: for each
+    request row, the forest prediction (the mean of its trees), the
+    `lower` and `upper` nearest-rank quantiles of the per-tree predictions
+    and their standard deviation, so users see how sure an estimate is.
+    Defaults to the latest saved 100-tree forest."""
+    path = model_path or forest_model_path(spark, tables_dir)
+    model = models.load_model(spark, path)
+    ex = serving.prediction_examples(spark, tables_dir)
+    named = ex.select(
+        "query_id", "key", "matched",
+        *[F.col("features")[i].alias(c) for i, c in enumerate(schemas.MODEL_INPUTS)],
+    )
+    trees = models.tree_predictions(model, named)
+    stats = models.spread_of("tree_predictions", lower, upper)
+    return trees.select(
+        "query_id",
+        "key",
+        "matched",
+        stats["mean"].alias("prediction"),
+        stats["lower"].alias("lower"),
+        stats["upper"].alias("upper"),
+        stats["spread"].alias("spread"),
+    )

@@ -144,3 +144,20 @@ def test_feature_importances_rank_price_first(spark, mid):
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
     assert [r["rank"] for r in sorted(rows, key=lambda r: r["rank"])] == list(range(1, 8))
     assert min(rows, key=lambda r: r["rank"])["feature"] == "mean_price"
+
+
+def test_prediction_intervals_bracket_the_forest(spark, tiny, scratch):
+    split = modeling.store_split(spark, tiny)
+    model = models.make_pipeline("random_forest", schemas.MODEL_INPUTS, num_trees=7, max_depth=4).fit(split)
+    path = models.save_model(spark, model, scratch, "random_forest")
+    rows = modeling.prediction_intervals(spark, tiny, path).collect()
+    from songcast.plans import serving
+
+    direct = modeling.predictions(model, serving.prediction_examples(spark, tiny)).collect()
+    assert len(rows) == len(direct)
+    by_id = {}
+    for r in direct:
+        by_id.setdefault((r["query_id"], r["key"]), []).append(r["prediction"])
+    for r in rows:
+        assert any(abs(r["prediction"] - p) <= 1e-6 * max(1.0, abs(p)) for p in by_id[(r["query_id"], r["key"])])
+        assert r["lower"] <= r["upper"] and r["spread"] >= 0
