@@ -93,3 +93,13 @@ def test_raw_quality_counts_empty_tables(spark, scratch):
         spark.createDataFrame([], schema).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     rows = {r["table_name"]: tuple(r)[1:] for r in reports.raw_input_quality(spark, scratch).collect()}
     assert rows == {name: (0, 0, 0) for name in schemas.RAW_TABLES}
+
+
+def test_jam_text_scan_and_counts(spark, scratch):
+    path = os.path.join(scratch, "jams.tsv")
+    # Made-up jam lines: a repeated line counts twice, a short line has no track.
+    _write(path, ["jam_id\ttrack_id", "J1\tTR1", "J1\tTR1", "J2\tTR2", "J3"])
+    from songcast.operators import linking
+
+    counts = {r["track_id"]: r["jam_count"] for r in linking.jam_counts(text.scan_jams(spark, path)).collect()}
+    assert counts == {"TR1": 2, "TR2": 1, None: 1}
