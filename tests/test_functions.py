@@ -7,6 +7,7 @@ from songcast.functions import names
 from songcast.functions.parsing import parse_double, parse_int
 from songcast.operators import cleaning
 
+# Made-up artist names and titles: (raw, basic, strict, connectors).
 NAME_CASES = [
     ("AC/DC", "ac/dc", "acdc", "acdc"),
     ("Ke$ha + Co.", "ke$ha+co.", "ke$ha+co", "ke$ha+co"),
