@@ -32,3 +32,20 @@ def test_scan_reads_only_needed_columns(spark, tiny):
     assert "ReadSchema: struct<track_id:string>" in plan or "struct<track_id:string>" in plan
     plan = _plan(build.play_totals(spark, tiny))
     assert "user_id" not in plan.split("ReadSchema")[-1].split(">")[0]
+
+
+def test_hot_keys_are_pre_aggregated_before_the_shuffle(spark, tiny):
+    from songcast.plans import build, reports
+
+    for df in (build.jam_counts(spark, tiny), build.play_totals(spark, tiny), reports.listeners_per_song(spark, tiny)):
+        plan = _plan(df)
+        assert "partial_" in plan
+    approx = _plan(reports.approx_listeners_per_song(spark, tiny))
+    assert "approx_count_distinct" in approx or "HyperLogLogPlusPlus" in approx or "hyperloglog" in approx.lower()
+
+
+def test_lookup_filters_the_store_by_requested_keys(spark, tiny):
+    from songcast.plans import serving
+
+    plan = _plan(serving.feature_lookup(spark, tiny))
+    assert "LeftSemi" in plan
