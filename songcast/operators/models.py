@@ -101,8 +101,16 @@ def make_pipeline(algorithm: str, input_cols: list[str], seed: int = 42, **param
     return Pipeline(stages=[assembler, reg])
 
 
+def require_rows(train: DataFrame) -> None:
+    """Fail clearly when there is nothing to fit on (MLlib would fail with
+    an internal error); the check reads at most one row."""
+    if train.isEmpty():
+        raise ValueError("no complete training rows to fit a model on")
+
+
 def fit_timed(pipeline: Pipeline, train: DataFrame) -> tuple[PipelineModel, float]:
     """Fit and return the model with its wall-clock fit time in seconds."""
+    require_rows(train)
     start = time.perf_counter()
     model = pipeline.fit(train)
     return model, time.perf_counter() - start

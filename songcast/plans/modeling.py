@@ -300,6 +300,8 @@ def feature_ablation(
         (c, [x for x in schemas.CANDIDATES if x != c]) for c in schemas.CANDIDATES
     ]
 
+    models.require_rows(split.filter(~F.col("is_test")))
+
     def run(variant):
         left_out, inputs = variant
         pipeline = models.make_pipeline("random_forest", inputs, seed=seed, num_trees=num_trees, max_depth=max_depth)
@@ -349,8 +351,14 @@ def segmented_models(
             model = models.make_pipeline(algorithm, inputs, seed=seed).fit(part.filter(~F.col("is_test")))
             outputs.append(models.score(model, part).withColumn("model_pattern", F.lit(p)).select(columns))
         rare = split.filter(~F.col("pattern").isin(modelled)) if modelled else split
-        fallback = models.make_pipeline(algorithm, ["mean_price"], seed=seed).fit(split.filter(~F.col("is_test")))
-        outputs.append(models.score(fallback, rare).withColumn("model_pattern", F.lit("")).select(columns))
+        if not split.filter(~F.col("is_test")).isEmpty():
+            fallback = models.make_pipeline(algorithm, ["mean_price"], seed=seed).fit(split.filter(~F.col("is_test")))
+            outputs.append(models.score(fallback, rare).withColumn("model_pattern", F.lit("")).select(columns))
+        if not outputs:
+            return spark.createDataFrame(
+                [], "track_id string, song_id string, pattern string, model_pattern string, is_test boolean, "
+                "label int, prediction double"
+            )
         out = outputs[0]
         for o in outputs[1:]:
             out = out.unionByName(o)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -23,6 +24,10 @@ from songcast.operators import cleaning
 
 TRAINING_COLUMNS = schemas.TRAINING_TABLE.fieldNames()
 
+# The stored table: the training table plus its bucket number.
+_STORED = T.StructType(schemas.TRAINING_TABLE.fields + [T.StructField("bucket", T.IntegerType(), True)])
+_SONG_MAP = T.StructType([T.StructField("song_id", T.StringType(), True), T.StructField("bucket", T.IntegerType(), True)])
+
 
 class TrainingTableRefresh:
     """A bucketed copy of the training table kept current by streams."""
@@ -50,11 +55,15 @@ class TrainingTableRefresh:
         base.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(self.path)
         # Catalogue and sales are fixed, so the song-to-bucket map never
         # changes; it is written after the table, as the completion marker.
-        table = spark.read.parquet(self.path)
+        table = self._stored(spark)
         table.select("song_id", "bucket").distinct().write.mode("overwrite").parquet(self.song_map_path)
 
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        # Explicit schemas, so an empty table (no bucket folders) still reads.
+        return spark.read.schema(_STORED).parquet(self.path)
+
     def table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(TRAINING_COLUMNS)
+        return self._stored(spark).select(TRAINING_COLUMNS)
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Merge one batch of (kind, key, total) running totals."""
@@ -66,11 +75,11 @@ class TrainingTableRefresh:
         play = updates.filter(F.col("kind") == "play").select(
             F.col("key").alias("song_id"), F.col("total").alias("_new_taste")
         )
-        current = spark.read.parquet(self.path)
+        current = self._stored(spark)
         # Touched buckets come from the updated keys alone: a track's bucket
         # is a hash of its id, and a song's buckets come from the small
         # song map. The table itself is read only in those buckets.
-        song_map = spark.read.parquet(self.song_map_path)
+        song_map = spark.read.schema(_SONG_MAP).parquet(self.song_map_path)
         touched = (
             jam.select(self._bucket().alias("bucket"))
             .unionByName(song_map.join(play, "song_id", "left_semi").select("bucket"))

@@ -161,3 +161,14 @@ def test_prediction_intervals_bracket_the_forest(spark, tiny, scratch):
     for r in rows:
         assert any(abs(r["prediction"] - p) <= 1e-6 * max(1.0, abs(p)) for p in by_id[(r["query_id"], r["key"])])
         assert r["lower"] <= r["upper"] and r["spread"] >= 0
+
+
+def test_empty_tables_fail_clearly_or_give_empty_results(spark, scratch):
+    from songcast.streaming import jobs
+
+    for name, schema in schemas.RAW_TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    with pytest.raises(ValueError, match="no complete training rows"):
+        modeling.train_linear_model(spark, scratch)
+    assert modeling.segmented_models(spark, scratch).count() == 0
+    assert jobs.streaming_training_table_refresh(spark, scratch).count() == 0
