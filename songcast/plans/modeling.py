@@ -51,6 +51,19 @@ def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
 
 # --------------------------------------------------------------- training
 
+def prepared(df: DataFrame) -> DataFrame:
+    """Persist model input spread over at least the cluster's default
+    parallelism, so tree learners use every core. Small written inputs
+    arrive as one or two files, hence one or two partitions; large inputs
+    are left as they are. Spark sorts rows before a round-robin repartition,
+    so the spread, and with it a seeded model, is the same on every run.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def models_dir(spark: SparkSession, tables_dir: str) -> str:
     return workspace.work_dir(spark, tables_dir, "models")
 
@@ -65,10 +78,11 @@ def _fit_save_evaluate(
     seed: int,
     inputs=None,
     dataset: str = "feature_store",
+    test: DataFrame | None = None,
 ) -> dict:
     inputs = list(inputs or schemas.MODEL_INPUTS)
     train = split.filter(~F.col("is_test"))
-    test = split.filter(F.col("is_test"))
+    test = split.filter(F.col("is_test")) if test is None else test
     pipeline = models.make_pipeline(algorithm, inputs, seed=seed, **params)
     model, seconds = models.fit_timed(pipeline, train)
     name = models.model_name(label, dataset, {**params, "seed": seed})
@@ -92,9 +106,13 @@ def train_model(
     reload it, score the test side and report (algorithm, train_rows,
     test_rows, rmse)."""
     label = label or algorithm
-    split = store_split(spark, tables_dir, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = store_split(spark, tables_dir, seed)
+    split = prepared(raw)
     try:
-        result = _fit_save_evaluate(spark, tables_dir, split, algorithm, label, params, seed)
+        # Test rows are scored as `evaluate_saved_model` scores them, so a
+        # later evaluation of the saved model reports the same figures.
+        test = raw.filter(F.col("is_test"))
+        result = _fit_save_evaluate(spark, tables_dir, split, algorithm, label, params, seed, test=test)
         return _materialise(spark, _training_report(label, result))
     finally:
         split.unpersist()
@@ -234,7 +252,7 @@ def model_comparison(
     """Fit the three kinds on one persisted split; report error, fit time
     and saved size, and choose the lowest error within `size_limit` bytes
     (ties: smaller model, then name)."""
-    split = store_split(spark, tables_dir, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = prepared(store_split(spark, tables_dir, seed))
     try:
         specs = [
             ("linear", {}),
@@ -294,8 +312,7 @@ def feature_ablation(
     rows = cleaning.drop_incomplete_rows(training, schemas.CANDIDATES + ["downloads"])
     labelled = rows.select(*schemas.CANDIDATES, "downloads", "artist_name", "title").withColumn("label", F.col("downloads"))
     labelled = labelled.withColumn("key", names.lookup_key("artist_name", "title", "strict"))
-    split = split_frame(labelled, seed, key_cols=["key"] + schemas.MODEL_INPUTS + ["downloads"])
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    split = prepared(split_frame(labelled, seed, key_cols=["key"] + schemas.MODEL_INPUTS + ["downloads"]))
     variants = [("none", schemas.CANDIDATES)] + [
         (c, [x for x in schemas.CANDIDATES if x != c]) for c in schemas.CANDIDATES
     ]
@@ -337,8 +354,9 @@ def segmented_models(
     rows = training.filter(F.col("mean_price").isNotNull() & F.col("downloads").isNotNull())
     pattern = F.concat_ws(",", *[F.when(F.col(c).isNotNull(), F.lit(c)) for c in schemas.FEATURES])
     rows = rows.withColumns({"pattern": pattern, "label": F.col("downloads")})
-    split = split_frame(rows, seed, key_cols=["artist_name", "title", "track_id", "song_id", "mean_price", "downloads"])
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    split = prepared(
+        split_frame(rows, seed, key_cols=["artist_name", "title", "track_id", "song_id", "mean_price", "downloads"])
+    )
     columns = ["track_id", "song_id", "pattern", "model_pattern", "is_test", "label", "prediction"]
     try:
         sizes = split.filter(~F.col("is_test")).groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
