@@ -52,15 +52,11 @@ def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
 # --------------------------------------------------------------- training
 
 def prepared(df: DataFrame) -> DataFrame:
-    """Persist model input spread over at least the cluster's default
-    parallelism, so tree learners use every core. Small written inputs
-    arrive as one or two files, hence one or two partitions; large inputs
-    are left as they are. Spark sorts rows before a round-robin repartition,
-    so the spread, and with it a seeded model, is the same on every run.
+    """Persist model input for the repeated passes of a fit (memory, then
+    disk), keeping its partitioning. Spreading small inputs over more
+    partitions was measured: one fit gained a little, but the concurrent
+    ablation fits lost more than twice that to oversubscribed cores.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
