@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import diff
@@ -103,3 +105,20 @@ def test_jam_text_scan_and_counts(spark, scratch):
 
     counts = {r["track_id"]: r["jam_count"] for r in linking.jam_counts(text.scan_jams(spark, path)).collect()}
     assert counts == {"TR1": 2, "TR2": 1, None: 1}
+
+
+def test_layout_by_position_and_inferred_scan(spark, tiny, scratch):
+    from songcast.plans import build as jobs_build
+
+    left = jobs_build.build_left_join_dataset(spark, tiny)
+    path = os.path.join(scratch, "renamed")
+    # Same data under other header names, as an older export might carry.
+    left.toDF(*[f"c{i}" for i in range(len(left.columns))]).write.option("header", True).csv(path)
+    inferred = written.scan_training_csv(spark, path)
+    assert inferred.columns == [f"c{i}" for i in range(len(left.columns))]
+    relaid = cleaning.apply_layout(inferred, "numeric11")
+    assert relaid.schema == schemas.NUMERIC11
+    a, b = diff(relaid.collect(), left.collect())
+    assert not a and not b
+    with pytest.raises(ValueError):
+        cleaning.apply_layout(inferred, "inner13")
