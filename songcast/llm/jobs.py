@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songcast.llm import bpe_tree, packing, simhash
+from songcast.llm import (
+    bpe_tree,
+    chunk_dedup,
+    language_id,
+    line_templates,
+    packing,
+    perplexity,
+    simhash,
+    threshold_search,
+    toxicity,
+)
 from songcast.llm.common import documents
 
 
@@ -39,3 +49,52 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document: three-word shingles, at most two differing bits."""
     found = simhash.near_duplicates(documents(spark, tables_dir), shingle_words=3, max_bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def texts_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines whose template an earlier document holds."""
+    return line_templates.drop_recurring_lines(documents(spark, tables_dir)).select("doc_id", "text")
+
+
+def texts_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document holds."""
+    return chunk_dedup.drop_repeated_passages(documents(spark, tables_dir)).select("doc_id", "text")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics, perplexity and verdict of every document."""
+    return perplexity.assess(documents(spark, tables_dir))
+
+
+def _fold(parts: int) -> Column:
+    """The part of a fixed split that a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the documents."""
+    docs = documents(spark, tables_dir)
+    network = language_id.fit(*language_id.language_sample(docs, _fold(4) != 2))
+    return language_id.identify(docs, network).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    model = toxicity.fit(*toxicity.labelled_sample(docs, labels, _fold(3) != 1))
+    return toxicity.score(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products, in steps of 1/1024, of every hundredth vector with all others."""
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = table.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector")
+    )
+    return threshold_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
