@@ -15,6 +15,7 @@ from songcast.llm import (
     packing,
     perplexity,
     simhash,
+    suffix_dedup,
     threshold_search,
     toxicity,
 )
@@ -98,3 +99,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector")
     )
     return threshold_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def texts_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    return suffix_dedup.remove_repeats(documents(spark, tables_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
