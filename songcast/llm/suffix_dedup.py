@@ -21,10 +21,12 @@ first is sent on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,14 @@ from songcast.llm.common import map_batches, saved, text_bytes
 
 SPAN = 50
 SEED = 24
-# Texts are hashed in groups of about this many bytes, which bounds memory.
-GROUP_BYTES = 2_000_000
+# Texts are hashed in groups of about this many bytes, which keeps the arrays in the processor's cache.
+GROUP_BYTES = 100_000
+# So many strings get one suffix array.
+BATCH_STRINGS = 200_000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _MASK = 2**64 - 1
 _BYTE_HASHES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
-_SEGMENT = np.dtype([("text", "<i8"), ("key", "<u8"), ("start", "<i4"), ("strings", "<i2"), ("known", "?")])
 
 
 def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,9 +70,9 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, np.diff(first, append=count), hashes[place[first]]
 
 
-def _batch_segments(texts: list[bytes]) -> np.ndarray:
-    """Segments of all texts; `text` is a digest of the text that holds them."""
-    found, group, held = [np.zeros(0, _SEGMENT)], [], 0
+def text_segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Segments of all texts, in no set order: number of the text, first string, number of strings, and the seed's hash."""
+    found, group, held, done = [], [], 0, 0
     for i, text in enumerate(texts):
         group.append(text)
         held += len(text)
@@ -77,88 +80,109 @@ def _batch_segments(texts: list[bytes]) -> np.ndarray:
             continue
         starts = np.cumsum([0] + [len(t) for t in group])
         first, strings, keys = segments(np.frombuffer(b"".join(group), np.uint8))
-        owner = np.searchsorted(starts, first, side="right") - 1
-        # Strings that cross into the next text do not count, and segments may begin with them.
+        # A segment may run into the next text. Strings that cross do not count; those beyond them do.
         while len(first):
-            room = np.maximum(starts[owner + 1] - SPAN + 1 - first, 0)
-            own = np.minimum(strings, room)
-            rows = np.zeros(np.count_nonzero(own), _SEGMENT)
-            digests = np.array([xxhash.xxh3_64_intdigest(t) for t in group], np.uint64).view(np.int64)
-            rows["text"], rows["key"] = digests[owner[own > 0]], keys[own > 0]
-            rows["start"], rows["strings"] = (first - starts[owner])[own > 0], own[own > 0]
-            found.append(rows)
-            next_start = starts[owner + 1]
-            over = first + strings > next_start
-            first, strings, keys = next_start[over], (first + strings - next_start)[over], keys[over]
             owner = np.searchsorted(starts, first, side="right") - 1
+            end = starts[owner + 1]
+            own = np.minimum(strings, np.maximum(end - SPAN + 1 - first, 0))
+            held_own = own > 0
+            found.append((owner[held_own] + done, (first - starts[owner])[held_own], own[held_own], keys[held_own]))
+            over = first + strings > end
+            first, strings, keys = end[over], (first + strings - end)[over], keys[over]
+        done += len(group)
         group, held = [], 0
-    return np.concatenate(found)
+    return tuple(np.concatenate(columns) for columns in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
 
 
-def _shared(rows: np.ndarray) -> np.ndarray:
-    """Whether each row, sorted by key, has a key that also occurs in another text."""
-    bounds = np.flatnonzero(np.diff(rows["key"], prepend=~rows["key"][:1]))
-    low, high = np.minimum.reduceat(rows["text"], bounds), np.maximum.reduceat(rows["text"], bounds)
-    return np.repeat((low < high) | np.logical_or.reduceat(rows["known"], bounds), np.diff(bounds, append=len(rows)))
+def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (keys * np.uint64(_FACTOR) >> np.uint64(33)).astype(np.int64) % parts
 
 
-_PLACES = "text long, key long, start int, strings int"
+def _digests(texts: list[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(t) for t in texts], np.uint64).view(np.int64)
 
 
-def _places(rows: np.ndarray) -> pa.RecordBatch:
-    columns = [rows["text"], rows["key"].view(np.int64), rows["start"], rows["strings"].astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["text", "key", "start", "strings"])
+def _shared(keys: np.ndarray, texts: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted keys also occurs in another text, or is known to."""
+    bounds = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    low, high = np.minimum.reduceat(texts, bounds), np.maximum.reduceat(texts, bounds)
+    return np.repeat((low < high) | np.logical_or.reduceat(known, bounds), np.diff(bounds, append=len(keys)))
 
 
-def repeated_segments(docs: DataFrame, parts: int) -> DataFrame:
-    """Segments (`text` digest, `key`, `start`, `strings`) whose seed occurs in several texts."""
+def repeated_seeds(docs: DataFrame, parts: int) -> DataFrame:
+    """`text` (digest) and `seeds`, the low 32 bits of its seeds that other texts hold too.
+    A text may have several rows."""
+
+    def packed(part: int, texts: np.ndarray, keys: np.ndarray, known: np.ndarray | None) -> tuple:
+        lead = np.flatnonzero(np.append(True, texts[1:] != texts[:-1]))
+        sizes = np.diff(lead, append=len(texts)).astype(np.int32)
+        flags = None if known is None else np.packbits(known).tobytes()
+        return part, texts[lead].tobytes(), sizes.tobytes(), keys.astype(np.uint32).tobytes(), flags
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            rows = _batch_segments(text_bytes(batch))
-            if not len(rows):
+            texts = text_bytes(batch)
+            owner, _, _, keys = text_segments(texts)
+            if not len(owner):
                 continue
-            rows = rows[np.lexsort((rows["text"], rows["key"]))]
-            repeated = _shared(rows)
-            lead = np.append(True, rows["key"][1:] != rows["key"][:-1])
-            # What repeats within the batch is settled; one of each tells other batches.
-            settled, asked = rows[repeated], rows[lead]
-            asked["known"] = repeated[lead]
-            part = (asked["key"] % np.uint64(parts)).astype(int)
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(parts + 1))
-            blobs = [asked[order[a:b]].tobytes() for a, b in zip(edges, edges[1:])]
-            blobs += [settled[i : i + 50_000].tobytes() for i in range(0, len(settled), 50_000)]
-            done = [False] * parts + [True] * (len(blobs) - parts)
-            where = [*range(parts), *((number + i) % parts for i in range(len(blobs) - parts))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(where, pa.int32()), pa.array(done), pa.array(blobs, pa.binary())], ["part", "done", "rows"]
-            )
+            digests = _digests(texts)[owner]
+            order = np.argsort(keys, kind="stable")
+            keys, digests = keys[order], digests[order]
+            repeated = _shared(keys, digests, np.zeros(len(keys), bool))
+            lead = np.append(True, keys[1:] != keys[:-1])
+            # What repeats within the batch is settled; one of each key asks other batches.
+            rows = []
+            where = _parts(keys, parts)
+            for chosen, settled in ((lead, False), (repeated, True)):
+                k, d, w, r = keys[chosen], digests[chosen], where[chosen], repeated[chosen]
+                if settled:
+                    w = (d ^ number) % parts
+                order = np.lexsort((d, w))
+                edges = np.searchsorted(w[order], np.arange(parts + 1))
+                for part, (a, b) in enumerate(zip(edges, edges[1:])):
+                    if a < b:
+                        o = order[a:b]
+                        rows.append(packed(part, d[o], k[o], None if settled else r[o]))
+            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    def listed(texts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(texts), pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int32)))], ["text", "seeds"]
+        )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
+        for rows in by_part(batches):
+            asked = []
+            for row in rows:
+                texts, sizes = np.frombuffer(row["texts"], np.int64), np.frombuffer(row["sizes"], np.int32)
+                keys = np.frombuffer(row["seeds"], np.uint32)
+                if row["known"] is None:
+                    yield listed(texts, sizes, keys)
+                else:
+                    known = np.unpackbits(np.frombuffer(row["known"], np.uint8), count=len(keys)).astype(bool)
+                    asked.append((keys, np.repeat(texts, sizes), known))
+            if asked:
+                keys, texts, known = map(np.concatenate, zip(*asked))
+                order = np.argsort(keys, kind="stable")
+                new = order[_shared(keys[order], texts[order], known[order]) & ~known[order]]
+                new = new[np.argsort(texts[new], kind="stable")]
+                if len(new):
+                    own, sizes = np.unique(texts[new], return_counts=True)
+                    yield listed(own, sizes, keys[new])
+
+    names = ["part", "texts", "sizes", "seeds", "known"]
+    blobs = docs.select("text").mapInArrow(spread, "part int, texts binary, sizes binary, seeds binary, known binary")
+    return (
+        blobs.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(compare, "text long, seeds array<int>")
+    )
 
-        def shared() -> pa.RecordBatch:
-            rows = np.concatenate(held)
-            rows = rows[np.argsort(rows["key"], kind="stable")]
-            return _places(rows[_shared(rows) & ~rows["known"]])
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                rows = np.frombuffer(row["rows"], _SEGMENT)
-                if row["done"]:
-                    yield _places(rows)
-                elif len(rows):
-                    if row["part"] != current and held:
-                        yield shared()
-                        held = []
-                    current = row["part"]
-                    held.append(rows)
-        if held:
-            yield shared()
-
-    blobs = docs.select("text").mapInArrow(spread, "part int, done boolean, rows binary")
-    return blobs.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(compare, _PLACES)
+def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
+    """The rows of each part in turn; rows come sorted by `part`."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return (own for _, own in groupby(rows, key=lambda row: row["part"]))
 
 
 class Levels:
@@ -200,67 +224,101 @@ class Levels:
         return found
 
 
-def _covered(doc_ids: np.ndarray, starts: np.ndarray, found: np.ndarray) -> dict:
-    """Byte ranges that runs of repeated strings cover."""
-    docs, starts = doc_ids[found], starts[found]
-    new = np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1))[: len(docs)]
+def _merged_ranges(docs: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+    """Ranges by document and start, joined where they touch."""
+    new = np.append(True, (docs[1:] != docs[:-1]) | (low[1:] > high[:-1]))[: len(docs)]
     last = np.append(new[1:], True)[: len(docs)]
-    return {"doc_id": docs[new], "low": starts[new], "high": starts[last] + SPAN}
+    return pa.RecordBatch.from_pydict({"doc_id": docs[new], "low": low[new], "high": high[last]})
 
 
-def repeated_ranges(pieces: DataFrame) -> DataFrame:
+def _strings(data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`counts` strings from each start on, and how far each lies from its start."""
+    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    rows = np.lib.stride_tricks.sliding_window_view(data, SPAN)[inside + np.repeat(starts, counts)]
+    return np.ascontiguousarray(rows).view(f"S{SPAN}")[:, 0], inside
+
+
+def repeated_ranges(texts: DataFrame, parts: int) -> DataFrame:
     """Ranges (`doc_id`, `low`, `high`) of bytes that lie in strings of an earlier document.
 
-    `pieces` has the bytes of segments (`key`, `doc_id`, `start`, `piece`), with
-    `size` bytes where `piece` is null because it is known to repeat.
+    `texts` has `doc_id`, the compressed `text` and the lists of its repeated `seeds`.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Levels()
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Segments by part; of equal ones in a batch only the first document's."""
         for batch in batches:
-            known = batch.filter(batch.column("piece").is_null())
-            low = known.column("start").to_numpy()
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": known.column("doc_id"), "low": low, "high": low + known.column("size").to_numpy()}
-            )
-            batch = batch.filter(batch.column("piece").is_valid())
-            if not batch.num_rows:
+            batch = batch.sort_by("doc_id")
+            bodies = [_unpacked(t) for t in batch.column("text").to_pylist()]
+            ids = batch.column("doc_id").to_numpy()
+            owner, first, strings, keys = text_segments(bodies)
+            lists = [np.concatenate([np.array(s, np.int64) for s in seeds]) for seeds in batch.column("seeds").to_pylist()]
+            wanted = np.repeat(np.arange(len(ids)) << 32, [len(x) for x in lists]) | (np.concatenate(lists) & 0xFFFFFFFF)
+            chosen = np.isin(owner << 32 | (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), wanted)
+            chosen = np.flatnonzero(chosen)
+            chosen = chosen[np.lexsort((first[chosen], owner[chosen]))]
+            owner, first, strings, keys = owner[chosen], first[chosen], strings[chosen], keys[chosen]
+            stop = first + strings + SPAN - 1
+            pieces = [bodies[i][a:b] for i, a, b in zip(owner.tolist(), first.tolist(), stop.tolist())]
+            holders: dict[bytes, int] = {}
+            earliest = np.array([holders.setdefault(p, i) for p, i in zip(pieces, ids[owner].tolist())], np.int64)
+            known = earliest < ids[owner]
+            settled = _merged_ranges(ids[owner[known]], first[known], stop[known])
+            columns = [settled.column(n).to_numpy() for n in ("doc_id", "low", "high")]
+            rows = [(int(batch.num_rows) % parts, *(c.tobytes() for c in columns), None)]
+            where = np.where(known, parts, _parts(keys, parts))
+            order = np.argsort(where, kind="stable")
+            edges = np.searchsorted(where[order], np.arange(parts + 1))
+            for part, (a, b) in enumerate(zip(edges, edges[1:])):
+                if a < b:
+                    o = order[a:b]
+                    body = _packed(b"".join([pieces[i] for i in o.tolist()]))
+                    rows.append((part, ids[owner[o]].tobytes(), first[o].tobytes(), stop[o].tobytes(), body))
+            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in by_part(batches):
+            held = []
+            for row in rows:
+                columns = [np.frombuffer(row[n], np.int64) for n in ("doc_ids", "lows", "highs")]
+                if row["bytes"] is None:
+                    yield _merged_ranges(*columns)
+                else:
+                    held.append((*columns, np.frombuffer(_unpacked(row["bytes"]), np.uint8)))
+            if not held:
                 continue
-            sizes = batch.column("size").to_numpy().astype(int)
-            data = np.frombuffer(b"".join(batch.column("piece").to_pylist()), np.uint8)
-            strings = sizes - SPAN + 1
-            inside = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
-            at = inside + np.repeat(np.cumsum(sizes) - sizes, strings)
-            every = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, SPAN)[at]).view(f"S{SPAN}")[:, 0]
-            docs = np.repeat(batch.column("doc_id").to_numpy(), strings)
-            starts = inside + np.repeat(batch.column("start").to_numpy(), strings)
-            yield pa.RecordBatch.from_pydict(_covered(docs, starts, index.add(every, docs)))
-
+            docs, lows, highs, data = map(np.concatenate, zip(*held))
+            del held
+            at = np.cumsum(highs - lows) - (highs - lows)
+            counts = highs - lows - SPAN + 1
+            order = np.lexsort((lows, docs))
+            index = Levels()
+            for o in np.split(order, np.flatnonzero(np.diff(np.cumsum(counts[order]) // BATCH_STRINGS)) + 1):
+                strings, inside = _strings(data, at[o], counts[o])
+                ids, starts = np.repeat(docs[o], counts[o]), inside + np.repeat(lows[o], counts[o])
+                found = index.add(strings, ids)
+                yield _merged_ranges(ids[found], starts[found], starts[found] + SPAN)
+
+    names = ["part", "doc_ids", "lows", "highs", "bytes"]
+    blobs = texts.select("doc_id", "text", "seeds").mapInArrow(
+        cut, "part int, doc_ids binary, lows binary, highs binary, bytes binary"
+    )
     return (
-        pieces.repartition("key")
-        .sortWithinPartitions("doc_id")
-        .select("doc_id", "start", "size", "piece")
-        .mapInArrow(run, "doc_id long, low long, high long")
+        blobs.repartition(parts, "part")
+        .sortWithinPartitions("part")
+        .mapInArrow(search, "doc_id long, low long, high long")
     )
 
 
-def _cut_pieces(batch: pa.RecordBatch) -> dict:
-    """The bytes of each listed segment; of equal ones in the batch only the first document's."""
-    out: dict[str, list] = {"key": [], "doc_id": [], "start": [], "size": [], "piece": []}
-    first: dict[bytes, int] = {}
-    rows = zip(batch.column("doc_id").to_pylist(), text_bytes(batch), batch.column("places"))
-    for doc_id, text, places in sorted(rows, key=lambda r: r[0]):
-        columns = places.values
-        for key, start, strings in zip(*(columns.field(n).to_pylist() for n in ("key", "start", "strings"))):
-            piece = text[start : start + strings + SPAN - 1]
-            repeated = first.setdefault(piece, doc_id) < doc_id
-            out["key"].append(doc_id if repeated else key)
-            out["doc_id"].append(doc_id)
-            out["start"].append(start)
-            out["size"].append(len(piece))
-            out["piece"].append(None if repeated else piece)
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    return {name: pa.array(values, kind) for (name, values), kind in zip(out.items(), types)}
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
+
+def _packed(data: bytes) -> bytes:
+    return _COMPRESSOR.compress(data)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return _DECOMPRESSOR.decompress(data)
 
 
 def _without(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -288,46 +346,49 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def digest(batch: pa.RecordBatch) -> dict:
-        values = np.array([xxhash.xxh3_64_intdigest(t) for t in text_bytes(batch)], np.uint64).view(np.int64)
-        return {"doc_id": batch.column("doc_id"), "digest": values}
+    def compressed(batch: pa.RecordBatch) -> dict:
+        texts = text_bytes(batch)
+        return {
+            "doc_id": batch.column("doc_id"),
+            "digest": _digests(texts),
+            "text": pa.array([_packed(t) for t in texts], pa.binary()),
+        }
 
-    digests = saved(map_batches(docs, digest, "doc_id long, digest long"))
+    packed = map_batches(docs, compressed, "doc_id long, digest long, text binary")
+    digests = saved(packed.select("doc_id", "digest"))
     owners = saved(digests.groupBy("digest").agg(F.min("doc_id").alias("owner")))
     copies = digests.join(owners, "digest").where("doc_id > owner").select("doc_id").distinct()
-    places = (
-        repeated_segments(docs, parts)
+    seeds = (
+        repeated_seeds(docs, parts)
+        .groupBy("text")
+        .agg(F.collect_list("seeds").alias("seeds"))
         .join(owners, F.col("text") == F.col("digest"))
-        .groupBy(F.col("owner").alias("doc_id"))
-        .agg(F.collect_set(F.struct("key", "start", "strings")).alias("places"))
-    )
-    pieces = map_batches(
-        docs.join(places, "doc_id").select("doc_id", "text", "places"),
-        _cut_pieces,
-        "key long, doc_id long, start long, size long, piece binary",
+        .select(F.col("owner").alias("doc_id"), "seeds")
     )
+    texts = packed.select("doc_id", "text")
     ranges = (
-        repeated_ranges(pieces)
+        repeated_ranges(texts.join(seeds, "doc_id"), parts)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     )
 
     def cut(batch: pa.RecordBatch) -> dict:
-        texts, kept, runs = text_bytes(batch), [], []
-        for text, copy, found in zip(texts, batch.column("copy").to_pylist(), batch.column("ranges").to_pylist()):
+        bodies = [_unpacked(t) for t in batch.column("text").to_pylist()]
+        kept, runs = [], []
+        for text, copy, found in zip(bodies, batch.column("copy").to_pylist(), batch.column("ranges").to_pylist()):
             spans = [(0, len(text))] if copy and len(text) >= SPAN else [(r["low"], r["high"]) for r in found or ()]
             left, count = _without(text, spans)
             kept.append(left)
             runs.append(count)
         return {
             "doc_id": batch.column("doc_id"),
-            "n_bytes": pa.array(map(len, texts), pa.int64()),
+            "n_bytes": pa.array(map(len, bodies), pa.int64()),
             "n_spans": pa.array(runs, pa.int64()),
             "kept": pa.array(kept, pa.binary()),
         }
 
     found = (
-        docs.join(ranges, "doc_id", "left")
+        texts.join(ranges, "doc_id", "left")
         .join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
         .select("doc_id", "text", "ranges", "copy")
     )
