@@ -106,12 +106,11 @@ def _shared(keys: np.ndarray, texts: np.ndarray, known: np.ndarray) -> np.ndarra
     """Whether each of the sorted keys also occurs in another text, or is known to."""
     bounds = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     low, high = np.minimum.reduceat(texts, bounds), np.maximum.reduceat(texts, bounds)
-    return np.repeat((low < high) | np.logical_or.reduceat(known, bounds), np.diff(bounds, append=len(keys)))
+    return np.repeat((low < high) | (np.maximum.reduceat(known, bounds) > 0), np.diff(bounds, append=len(keys)))
 
 
 def repeated_seeds(docs: DataFrame, parts: int) -> DataFrame:
-    """`text` (digest) and `seeds`, the low 32 bits of its seeds that other texts hold too.
-    A text may have several rows."""
+    """`text` (digest) and `seeds`, the low 32 bits of its seeds that other texts hold too."""
 
     def packed(part: int, texts: np.ndarray, keys: np.ndarray, known: np.ndarray | None) -> tuple:
         lead = np.flatnonzero(np.append(True, texts[1:] != texts[:-1]))
@@ -128,7 +127,7 @@ def repeated_seeds(docs: DataFrame, parts: int) -> DataFrame:
             digests = _digests(texts)[owner]
             order = np.argsort(keys, kind="stable")
             keys, digests = keys[order], digests[order]
-            repeated = _shared(keys, digests, np.zeros(len(keys), bool))
+            repeated = _shared(keys, digests, np.zeros(len(keys), np.uint8))
             lead = np.append(True, keys[1:] != keys[:-1])
             # What repeats within the batch is settled; one of each key asks other batches.
             rows = []
@@ -143,40 +142,57 @@ def repeated_seeds(docs: DataFrame, parts: int) -> DataFrame:
                     if a < b:
                         o = order[a:b]
                         rows.append(packed(part, d[o], k[o], None if settled else r[o]))
-            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            yield as_batch(rows)
 
-    def listed(texts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(texts), pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int32)))], ["text", "seeds"]
-        )
+    def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        texts, sizes = np.frombuffer(row["texts"], np.int64), np.frombuffer(row["sizes"], np.int32)
+        return np.repeat(texts, sizes), np.frombuffer(row["seeds"], np.uint32)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The repeated seeds of one part, packed by text."""
         for rows in by_part(batches):
-            asked = []
+            asked, found = [], [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
             for row in rows:
-                texts, sizes = np.frombuffer(row["texts"], np.int64), np.frombuffer(row["sizes"], np.int32)
-                keys = np.frombuffer(row["seeds"], np.uint32)
+                texts, keys = unpacked(row)
                 if row["known"] is None:
-                    yield listed(texts, sizes, keys)
+                    found.append((texts, keys))
                 else:
-                    known = np.unpackbits(np.frombuffer(row["known"], np.uint8), count=len(keys)).astype(bool)
-                    asked.append((keys, np.repeat(texts, sizes), known))
+                    asked.append((texts, keys, np.unpackbits(np.frombuffer(row["known"], np.uint8), count=len(keys))))
             if asked:
-                keys, texts, known = map(np.concatenate, zip(*asked))
+                texts, keys, known = map(np.concatenate, zip(*asked))
                 order = np.argsort(keys, kind="stable")
-                new = order[_shared(keys[order], texts[order], known[order]) & ~known[order]]
-                new = new[np.argsort(texts[new], kind="stable")]
-                if len(new):
-                    own, sizes = np.unique(texts[new], return_counts=True)
-                    yield listed(own, sizes, keys[new])
+                new = order[_shared(keys[order], texts[order], known[order]) & (known[order] == 0)]
+                found.append((texts[new], keys[new]))
+            texts, keys = map(np.concatenate, zip(*found))
+            if len(texts):
+                where = texts % parts
+                order = np.lexsort((texts, where))
+                edges = np.searchsorted(where[order], np.arange(parts + 1))
+                yield as_batch(
+                    [packed(p, texts[order[a:b]], keys[order[a:b]], None) for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+                )
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each text, with all of its repeated seeds."""
+        for rows in by_part(batches):
+            texts, keys = map(np.concatenate, zip(*map(unpacked, rows)))
+            order = np.argsort(texts, kind="stable")
+            own, sizes = np.unique(texts, return_counts=True)
+            offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+            seeds = pa.ListArray.from_arrays(offsets, pa.array(keys[order].view(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(own), seeds], ["text", "seeds"])
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(parts, "part").sortWithinPartitions("part")
 
     names = ["part", "texts", "sizes", "seeds", "known"]
-    blobs = docs.select("text").mapInArrow(spread, "part int, texts binary, sizes binary, seeds binary, known binary")
-    return (
-        blobs.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(compare, "text long, seeds array<int>")
-    )
+    schema = "part int, texts binary, sizes binary, seeds binary, known binary"
+    asked = docs.select("text").mapInArrow(spread, schema)
+    return dealt(dealt(asked).mapInArrow(compare, schema)).mapInArrow(gather, "text long, seeds array<int>")
 
 
 def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
@@ -251,7 +267,7 @@ def repeated_ranges(texts: DataFrame, parts: int) -> DataFrame:
             bodies = [_unpacked(t) for t in batch.column("text").to_pylist()]
             ids = batch.column("doc_id").to_numpy()
             owner, first, strings, keys = text_segments(bodies)
-            lists = [np.concatenate([np.array(s, np.int64) for s in seeds]) for seeds in batch.column("seeds").to_pylist()]
+            lists = [np.array(seeds, np.int64) for seeds in batch.column("seeds").to_pylist()]
             wanted = np.repeat(np.arange(len(ids)) << 32, [len(x) for x in lists]) | (np.concatenate(lists) & 0xFFFFFFFF)
             chosen = np.isin(owner << 32 | (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), wanted)
             chosen = np.flatnonzero(chosen)
@@ -360,14 +376,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = digests.join(owners, "digest").where("doc_id > owner").select("doc_id").distinct()
     seeds = (
         repeated_seeds(docs, parts)
-        .groupBy("text")
-        .agg(F.collect_list("seeds").alias("seeds"))
         .join(owners, F.col("text") == F.col("digest"))
         .select(F.col("owner").alias("doc_id"), "seeds")
     )
     texts = packed.select("doc_id", "text")
     ranges = (
-        repeated_ranges(texts.join(seeds, "doc_id"), parts)
+        repeated_ranges(texts.join(seeds, "doc_id"), 3 * parts)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     )
