@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from songcast.llm.common import map_batches
 from songcast.llm.repeats import repeated_units, without_repeats
 
-LEADING_TOKENS = 3
+LEADING_TOKENS = 2
 # A template needs so many constant tokens, or lines such as "Page 7" would meet by chance.
 LEAST_CONSTANT = 4
 FIELD = "<*>"
