@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # A 32-bit integer: optional sign and digits, nothing else (no padding).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -9,7 +9,6 @@ to MLlib's distributed learners; this module never collects rows.
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -161,9 +160,16 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def algorithm_of(path: str) -> str:
-    """The algorithm name a saved model was stored under."""
-    return os.path.basename(path.rstrip("/")).split("__")[0]
+KINDS = {
+    "LinearRegressionModel": "linear",
+    "RandomForestRegressionModel": "random_forest",
+    "GBTRegressionModel": "gbt",
+}
+
+
+def algorithm_of(model: PipelineModel) -> str:
+    """The kind of regression that a fitted pipeline ends with."""
+    return KINDS[type(model.stages[-1]).__name__]
 
 
 def model_bytes(spark: SparkSession, path: str) -> DataFrame:
@@ -191,8 +197,8 @@ def tree_predictions(model: PipelineModel, df: DataFrame, output: str = "tree_pr
     column per tree, gathered into one array column.
     """
     forest = model.stages[-1]
-    if not hasattr(forest, "trees"):
-        raise ValueError("tree predictions need a forest model")
+    if algorithm_of(model) != "random_forest":  # boosted trees predict corrections, not downloads
+        raise ValueError("tree predictions need a random forest")
     out = model.stages[0].transform(df)
     cols = []
     for i, tree in enumerate(forest.trees):

@@ -73,7 +73,7 @@ def build_merged_songs(
 
 
 def merged_songs_path(spark: SparkSession, tables_dir: str) -> str:
-    return workspace.work_dir(spark, tables_dir, "merged_songs")
+    return workspace.table_dir(spark, tables_dir, "merged_songs")
 
 
 def merged_songs(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -120,7 +120,7 @@ TRAINING_DIRS = {"basic": "training_table", "strict": "training_table_strict", "
 
 
 def training_table_path(spark: SparkSession, tables_dir: str, mode: str = "basic") -> str:
-    return workspace.work_dir(spark, tables_dir, TRAINING_DIRS[mode])
+    return workspace.table_dir(spark, tables_dir, TRAINING_DIRS[mode])
 
 
 def build_training_table(spark: SparkSession, tables_dir: str, mode: str = "basic") -> DataFrame:
@@ -203,7 +203,7 @@ def build_left_join_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inner_join_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strictest training set: complete songs inner-joined to sales,
     jams and plays, written with a header (price-first layout)."""
-    path = workspace.work_dir(spark, tables_dir, "inner_join_dataset")
+    path = workspace.table_dir(spark, tables_dir, "inner_join_dataset")
     with workspace.exclusive(path):
         written.write_layout(build_inner_join_dataset(spark, tables_dir), path, "inner13")
         return written.read_training_file(spark, path, "inner13")
@@ -212,14 +212,14 @@ def inner_join_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def left_join_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete songs linked to sales, missing counts set to zero, written
     with a header (numeric layout)."""
-    path = workspace.work_dir(spark, tables_dir, "left_join_dataset")
+    path = workspace.table_dir(spark, tables_dir, "left_join_dataset")
     with workspace.exclusive(path):
         written.write_layout(build_left_join_dataset(spark, tables_dir), path, "numeric11")
         return written.read_training_file(spark, path, "numeric11")
 
 
 def _written_layout(spark: SparkSession, tables_dir: str, name: str, layout: str, build) -> DataFrame:
-    path = workspace.work_dir(spark, tables_dir, name)
+    path = workspace.table_dir(spark, tables_dir, name)
     with workspace.exclusive(path):
         if workspace.is_complete(spark, path):
             return written.read_training_file(spark, path, layout)
@@ -266,7 +266,7 @@ def build_feature_store(training: DataFrame) -> DataFrame:
 
 
 def feature_store_path(spark: SparkSession, tables_dir: str) -> str:
-    return workspace.work_dir(spark, tables_dir, "feature_store")
+    return workspace.table_dir(spark, tables_dir, "feature_store")
 
 
 def feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:

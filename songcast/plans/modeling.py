@@ -165,7 +165,7 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str, model_path: str |
     model = models.load_model(spark, path)
     test = store_split(spark, tables_dir, seed).filter(F.col("is_test"))
     report = models.rmse_row(models.score(model, test)).withColumnRenamed("rows", "test_rows")
-    return report.select(F.lit(models.algorithm_of(path)).alias("algorithm"), "test_rows", "rmse")
+    return report.select(F.lit(models.algorithm_of(model)).alias("algorithm"), "test_rows", "rmse")
 
 
 # ---------------------------------------------------------------- serving
@@ -250,6 +250,7 @@ def model_comparison(
     (ties: smaller model, then name)."""
     split = prepared(store_split(spark, tables_dir, seed))
     try:
+        split.count()  # fills the cache, so that no fit's time includes it
         specs = [
             ("linear", {}),
             ("random_forest", {"num_trees": num_trees, "max_depth": forest_depth}),
@@ -275,14 +276,13 @@ def model_comparison(
 
 
 def choose_model(table: DataFrame, size_limit: int | None = None) -> DataFrame:
-    """Mark the row with the lowest rmse among models within the size limit."""
-    fits = F.col("rmse").isNotNull()
-    if size_limit is not None:
-        fits = fits & (F.col("model_bytes") <= F.lit(int(size_limit)))
+    """Mark the row with the lowest rmse among models within the size limit;
+    a model whose error is unknown comes last."""
+    fits = F.lit(True) if size_limit is None else F.col("model_bytes") <= F.lit(int(size_limit))
     ranked = table.withColumn("_fits", fits)
     best = (
         ranked.filter("_fits")
-        .agg(F.min_by("algorithm", F.struct("rmse", "model_bytes", "algorithm")).alias("_best"))
+        .agg(F.min_by("algorithm", F.struct(F.isnull("rmse").alias("unknown"), "rmse", "model_bytes", "algorithm")).alias("_best"))
     )
     return ranked.crossJoin(best).select(
         "algorithm", "rmse", "train_seconds", "model_bytes",
@@ -331,16 +331,16 @@ def feature_ablation(
 
 
 def segmented_models(
-    spark: SparkSession, tables_dir: str, algorithm: str = "linear", seed: int = 42, min_rows: int = 10
+    spark: SparkSession, tables_dir: str, algorithm: str = "linear", seed: int = 42
 ) -> DataFrame:
     """One model per pattern of available features, each row scored by the
     model of its own pattern.
 
     Rows of the training table (with price and downloads) are grouped by
-    which of the six features are present; each pattern with at least
-    `min_rows` training rows gets a model fitted on its present features
-    plus the price. Rows of rarer patterns are scored by a price-only model
-    fitted on all training rows, so every row gets a prediction. Returns
+    which of the six features are present; each pattern with training rows
+    gets a model fitted on its present features plus the price. Only a pattern
+    without any training row is scored by a price-only model fitted on all of
+    them, so every row gets a prediction. Returns
     every row with its pattern, the pattern of the model that scored it,
     its split side, label and prediction; the scored rows are written
     under the work folder. There are at most 2^6 patterns, so the loop
@@ -355,9 +355,8 @@ def segmented_models(
     )
     columns = ["track_id", "song_id", "pattern", "model_pattern", "is_test", "label", "prediction"]
     try:
-        sizes = split.filter(~F.col("is_test")).groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
         # The number of patterns is bounded by 2^6, so this list is small.
-        modelled = [r["pattern"] for r in sizes.filter(F.col("n") >= min_rows).collect()]
+        modelled = [r["pattern"] for r in split.filter(~F.col("is_test")).select("pattern").distinct().collect()]
         outputs = []
         for p in modelled:
             inputs = [c for c in p.split(",") if c] + ["mean_price"]
@@ -424,7 +423,7 @@ def model_feature_importances(spark: SparkSession, tables_dir: str, model_path:
         table = coefs.join(spreads, "feature").select("feature", (F.col("coef") * F.col("std")).alias("weight"))
     total = F.sum("weight").over(Window.partitionBy())
     ranked = table.select(
-        F.lit(models.algorithm_of(path)).alias("algorithm"),
+        F.lit(models.algorithm_of(pipeline)).alias("algorithm"),
         "feature",
         F.try_divide(F.col("weight"), total).alias("importance"),
     )

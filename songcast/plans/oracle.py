@@ -469,13 +469,16 @@ STREAMING_DAILY_TRACK_JAMS_SQL = (
 )
 
 ARTIST_DOWNLOAD_SUMMARY_SQL = (
-    f"WITH training AS ({TRAINING_TABLE_SQL}) SELECT artist_name, count(*) AS rows, "
-    "count(DISTINCT track_id) AS tracks, count(DISTINCT song_id) AS songs, "
-    "CAST(sum(downloads) AS BIGINT) AS total_downloads, avg(mean_price) AS avg_price FROM training GROUP BY artist_name"
+    f"WITH training AS ({TRAINING_TABLE_SQL}), valid AS ({VALID_DOWNLOADS_SQL}), "
+    "linked AS (SELECT artist_name, count(DISTINCT track_id) AS tracks, count(DISTINCT song_id) AS songs "
+    "FROM training GROUP BY artist_name), totals AS (SELECT artist_name, count(*) AS rows, "
+    "CAST(sum(downloads) AS BIGINT) AS total_downloads, avg(mean_price) AS avg_price FROM valid "
+    "WHERE (artist_name, title) IN (SELECT artist_name, title FROM training) GROUP BY artist_name) "
+    "SELECT artist_name, rows, tracks, songs, total_downloads, avg_price FROM totals JOIN linked USING (artist_name)"
 )
 
 JAM_ARRIVAL_DELAY_PROFILE_SQL = (
-    "WITH d AS (SELECT CAST(floor((epoch_us(arrived_at) - epoch_us(jammed_at)) / 86400000000) AS INTEGER) AS delay_days "
+    "WITH d AS (SELECT CAST(ceil((epoch_us(arrived_at) - epoch_us(jammed_at)) / 86400000000) AS INTEGER) AS delay_days "
     "FROM jam_links WHERE jammed_at IS NOT NULL), c AS (SELECT delay_days, count(*) AS rows FROM d GROUP BY delay_days) "
     "SELECT delay_days, rows, rows / sum(rows) OVER () AS share, "
     "sum(rows) OVER (ORDER BY delay_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(rows) OVER () "

@@ -371,28 +371,34 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def artist_download_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per linked artist (basic-normalised name in the training table): sale
-    rows, distinct tracks and songs, total downloads and mean price, to see
-    which artists drive downloads."""
+    lines, distinct tracks and songs, total downloads and mean price, to see
+    which artists drive downloads. A sale counts once, however many tracks
+    share its title."""
     training = build.written_training_table(spark, tables_dir)
-    return training.groupBy("artist_name").agg(
+    linked = training.groupBy("artist_name").agg(
+        F.count_distinct("track_id").alias("tracks"), F.count_distinct("song_id").alias("songs")
+    )
+    sales = build.valid_downloads(spark, tables_dir).join(training, ["artist_name", "title"], "left_semi")
+    totals = sales.groupBy("artist_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("track_id").alias("tracks"),
-        F.count_distinct("song_id").alias("songs"),
         F.sum(F.col("downloads").cast("bigint")).alias("total_downloads"),
         F.avg("mean_price").alias("avg_price"),
     )
+    return totals.join(linked, "artist_name").select(
+        "artist_name", "rows", "tracks", "songs", "total_downloads", "avg_price"
+    )
 
 
 _DAY_MICROS = 86_400_000_000
 
 
 def jam_arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How late jam lines arrive: rows per whole day of delay between making
-    and arrival, with the share and cumulative share of dated rows. The
+    """How late jam lines arrive: rows by the delay between making and arrival
+    in days, rounded up, with the share and cumulative share of dated rows. The
     cumulative share at a delay is the fraction of rows that a streaming
     watermark of that many days would still accept."""
     jams = tables.jam_links(spark, tables_dir).filter(F.col("jammed_at").isNotNull())
-    delay = F.floor((F.unix_micros("arrived_at") - F.unix_micros("jammed_at")) / F.lit(_DAY_MICROS)).cast("int")
+    delay = F.ceil((F.unix_micros("arrived_at") - F.unix_micros("jammed_at")) / F.lit(_DAY_MICROS)).cast("int")
     per_day = jams.groupBy(delay.alias("delay_days")).agg(F.count(F.lit(1)).alias("rows"))
     # One row per distinct delay (a few dozen), so a single-partition window
     # over the aggregate is cheap.

@@ -11,7 +11,8 @@ instead of trusting positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from songcast import schemas
@@ -29,9 +30,27 @@ CSV_OPTIONS = {
 }
 
 
+# What a text field cannot hold as it is: a line break would end the row, and
+# the text \\N would read as missing. "%" comes first, and last in reading.
+ENCODED = {"%": "%25", "\n": "%0A", "\r": "%0D", "\\N": "%5CN"}
+
+
+def _recoded(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """`df` with each first text of `pairs` replaced by the second in string columns."""
+
+    def recode(column: Column) -> Column:
+        for old, new in pairs:
+            column = F.replace(column, F.lit(old), F.lit(new))
+        return column
+
+    texts = {f.name: recode(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(texts) if texts else df
+
+
 def write_csv(df: DataFrame, path: str, header: bool, single_file: bool = False) -> None:
-    """Replace `path` with `df` as comma-separated text."""
-    out = df.coalesce(1) if single_file else df
+    """Replace `path` with `df` as comma-separated text. Line breaks, per cent
+    signs and the text \\N in a field are written as %0A, %0D, %25 and %5CN."""
+    out = _recoded(df.coalesce(1) if single_file else df, list(ENCODED.items()))
     out.write.mode("overwrite").options(**CSV_OPTIONS).option("header", header).csv(path)
 
 
@@ -43,7 +62,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool)
     reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").schema(schema)
     if header:
         reader = reader.option("header", True).option("enforceSchema", False)
-    return reader.csv(path)
+    return _decoded(reader.csv(path))
+
+
+def _decoded(df: DataFrame) -> DataFrame:
+    return _recoded(df, [(new, old) for old, new in reversed(ENCODED.items())])
 
 
 def write_artist_averages(df: DataFrame, path: str) -> None:
@@ -85,7 +108,7 @@ def scan_training_csv(spark: SparkSession, path: str, schema: T.StructType | Non
     costs an extra pass over the file."""
     if schema is not None:
         return read_csv(spark, path, schema, header=True)
-    return spark.read.options(**CSV_OPTIONS).option("header", True).option("inferSchema", True).csv(path)
+    return _decoded(spark.read.options(**CSV_OPTIONS).option("header", True).option("inferSchema", True).csv(path))
 
 
 def write_layout(df: DataFrame, path: str, layout: str) -> None:

@@ -18,12 +18,16 @@ import threading
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from songcast import __version__
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
+# The raw tables that written tables are built from.
+DERIVED_FROM = ["song_info", "download_stats", "jam_links", "play_triplets"]
+
 # Session setting naming the environment whose outputs a job reads and writes.
 NAMESPACE_SETTING = "songcast.namespace"
 
@@ -67,6 +71,19 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return "/".join([shared_root(spark), "songcast", namespace, version, dataset_tag(tables_dir), *parts])
 
 
+def table_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder of a table derived from the raw tables as they are now.
+
+    The path names the state of the raw files (their paths, sizes and times), so
+    after any change a job builds its table anew instead of reading an old one.
+    """
+    paths = [f"{tables_dir.rstrip('/')}/{t}.parquet" for t in DERIVED_FROM]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    state = files.agg(F.count("*"), F.bit_xor(each)).first()
+    return work_dir(spark, tables_dir, "tables", f"{state[0]}-{state[1] & (2**64 - 1):016x}", name)
+
+
 _PATH_LOCKS: dict[str, threading.RLock] = {}
 _LOCKS_GUARD = threading.Lock()
 

@@ -124,7 +124,7 @@ def test_segmented_models_score_each_row_with_its_own_pattern(spark, mid):
     full = ",".join(schemas.FEATURES)
     n_full = training.na.drop(subset=schemas.FEATURES).count()
     assert sum(1 for r in rows if r["pattern"] == full) == n_full
-    # No row is left out: rare patterns are scored by the price-only model.
+    # No row is left out: a pattern without training rows is scored by the price-only model.
     assert len(rows) == training.count()
     assert all(r["model_pattern"] in (r["pattern"], "") for r in rows)
     # A linear model on a pattern's own training rows fits them no worse
