@@ -6,8 +6,9 @@ that compresses to fewer bytes with the second holds toxic language. Telling
 words are those much more frequent in toxic documents than in ordinary ones;
 both dictionaries share the ordinary part, so all else compresses alike.
 
-A document's features are the largest gains of its windows. A logistic curve,
-fitted on the same labelled documents, turns them into a score from 0 to 1.
+A document's features are the largest gains of its windows and its length, since
+among many windows some gain by chance. A logistic curve, fitted on the same
+labelled documents, turns them into a score from 0 to 1.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ WINDOW_WORDS = 16
 GAINS = 3
 BASE_BYTES = 32768
 TELLING_BYTES = 4096
-LEVEL = 3
+# Short words count, so matches of four bytes are searched for thoroughly.
+SETTINGS = {"min_match": 4, "strategy": zstandard.STRATEGY_LAZY2, "write_content_size": 0, "write_dict_id": 0}
 # A telling word occurs in this share of toxic documents, and so many times more often than in ordinary ones.
 TELLING_SHARE = 0.05
 TELLING_LIFT = 5
@@ -47,15 +49,16 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     held = zstandard.ZstdCompressionDict(content or b" ", dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    held.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=held, write_content_size=False, write_dict_id=False)
+    settings = zstandard.ZstdCompressionParameters.from_level(3, source_size=128, dict_size=len(content), **SETTINGS)
+    held.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=held, compression_params=settings)
 
 
 @dataclass
 class Classifier:
     ordinary: bytes
     toxic: bytes
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(GAINS + 1))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(GAINS + 2))
 
     def __getstate__(self) -> tuple:
         return self.ordinary, self.toxic, self.weights
@@ -63,8 +66,8 @@ class Classifier:
     def __setstate__(self, state: tuple) -> None:
         self.ordinary, self.toxic, self.weights = state
 
-    def gains(self, text: bytes) -> list[int]:
-        """The most bytes that single windows save with the toxic dictionary, largest first."""
+    def features(self, text: bytes) -> list[float]:
+        """The most bytes that single windows save with the toxic dictionary, largest first, and the length."""
         if not hasattr(self, "_compressors"):
             self._compressors = _compressor(self.ordinary), _compressor(self.toxic)
         ordinary, toxic = self._compressors
@@ -72,11 +75,13 @@ class Classifier:
         for i in range(0, len(words), WINDOW_WORDS):
             window = b" %b " % b" ".join(words[i : i + WINDOW_WORDS])
             found.append(len(ordinary.compress(window)) - len(toxic.compress(window)))
-        return sorted(found, reverse=True)[:GAINS]
+        return [*sorted(found, reverse=True)[:GAINS], np.log1p(len(words) / WINDOW_WORDS)]
+
+    def table(self, texts: list[bytes]) -> np.ndarray:
+        return np.array([self.features(t) for t in texts], float).reshape(len(texts), GAINS + 1)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        gains = np.array([self.gains(t) for t in texts], float).reshape(len(texts), GAINS)
-        return 1 / (1 + np.exp(-np.clip(gains @ self.weights[1:] + self.weights[0], -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.table(texts) @ self.weights[1:] + self.weights[0], -30, 30)))
 
 
 def fit(texts: list[bytes], labels: list[int]) -> Classifier:
@@ -94,18 +99,18 @@ def fit(texts: list[bytes], labels: list[int]) -> Classifier:
     base = _dictionary([b" ".join(doc)[:2000] + b" " for doc in ordinary if doc], BASE_BYTES)
     special = _dictionary([b" %b " % w for doc in toxic for w in sorted(set(doc) & telling)], TELLING_BYTES)
     model = Classifier(base, base + special)
-    model.weights = _logistic(np.array([model.gains(t) for t in texts], float).reshape(len(texts), GAINS), labels)
+    model.weights = _logistic(model.table(texts), labels)
     return model
 
 
 def _logistic(features: np.ndarray, labels: list[int]) -> np.ndarray:
     """Weights, the constant first, of a lightly regularised logistic regression by Newton's method."""
     x, y = np.column_stack([np.ones(len(labels)), features]), np.array(labels, float)
-    weights = np.zeros(x.shape[1])
+    weights, decay = np.zeros(x.shape[1]), np.array([1e-3] + [1e-1] * features.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag([1e-3] + [1e-1] * GAINS)
-        weights += np.linalg.solve(curve, x.T @ (y - p) - np.array([1e-3] + [1e-1] * GAINS) * weights)
+        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(decay)
+        weights += np.linalg.solve(curve, x.T @ (y - p) - decay * weights)
     return weights
 
 
