@@ -25,6 +25,8 @@ from songcast.llm.common import map_batches
 
 LEAF_CHARS = 4096
 WINDOW_CHARS = 64
+# Ids take more room than text, so few rows are held at a time.
+BATCH_ROWS = 1000
 
 # The place before white space that follows a non-space character.
 _SETTLED = re.compile(r"(?<=\S)(?=[ \t\n\r])")
@@ -106,7 +108,8 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
         values = np.frombuffer(b"".join(streams), "<i4")
         return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(offsets, values)}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, ids array<int>")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return map_batches(rows, work, "doc_id long, ids array<int>", BATCH_ROWS)
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -117,6 +120,5 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
         decoded = [decode_ids(encoder, ids.as_py() or []) for ids in batch.column("ids")]
         return {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "decoded": pa.array(decoded, pa.binary())}
 
-    return map_batches(
-        encoded.select(F.col("doc_id").cast("long"), "ids"), work, "doc_id long, ids array<int>, decoded binary"
-    )
+    rows = encoded.select(F.col("doc_id").cast("long"), "ids")
+    return map_batches(rows, work, "doc_id long, ids array<int>, decoded binary", BATCH_ROWS)

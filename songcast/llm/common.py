@@ -21,13 +21,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply `work` to each Arrow batch of `df`; it returns columns by name."""
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, rows: int = 10_000) -> DataFrame:
+    """Apply `work` to Arrow batches of at most `rows` rows of `df`; it returns columns by name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(work(batch))
+            for start in range(0, batch.num_rows, rows):
+                yield pa.RecordBatch.from_pydict(work(batch.slice(start, rows)))
 
     return df.mapInArrow(run, schema)
 
