@@ -57,6 +57,13 @@ def connectors(c) -> Column:
     return strict(F.regexp_replace(_col(c), CONNECTOR_PATTERN, ""))
 
 
+def word_set(c) -> Column:
+    """The distinct words of a name in `strict` form, without connector words.
+    White space of any kind separates words, no-break spaces included."""
+    words = F.transform(F.split(_col(c), r"(?U)\s+"), strict)
+    return F.array_distinct(F.filter(words, lambda w: w.isNotNull() & ~w.isin(CONNECTOR_WORDS)))
+
+
 def normalize(c, mode: str = "basic") -> Column:
     """Apply the normaliser named by `mode` (basic, strict or connectors)."""
     if mode == "basic":

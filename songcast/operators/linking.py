@@ -6,9 +6,9 @@ that gets a large share of all jams, and each join sees one row per key on
 its count side. Join strategies are left to adaptive query execution:
 every side grows with the data, so nothing is broadcast by hint; AQE turns
 a join into a broadcast only when the runtime size is under
-`spark.sql.autoBroadcastJoinThreshold`. It cannot split a skewed key of a join
-whose other side is aggregated in the same query, so the songs of one artist or
-track meet their counts in one task.
+`spark.sql.autoBroadcastJoinThreshold`. It can split a hot artist, track or song
+only when both sides are plain shuffles, so the jobs write means and counts
+first and join the written tables.
 """
 
 from __future__ import annotations

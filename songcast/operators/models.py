@@ -196,18 +196,34 @@ def tree_predictions(model: PipelineModel, df: DataFrame, output: str = "tree_pr
     Every tree scores through its own MLlib transform (JVM-side), one
     column per tree, gathered into one array column.
     """
-    forest = model.stages[-1]
     if algorithm_of(model) != "random_forest":  # boosted trees predict corrections, not downloads
         raise ValueError("tree predictions need a random forest")
+    return _each_tree(model, df, output)
+
+
+def _each_tree(model: PipelineModel, df: DataFrame, output: str) -> DataFrame:
     out = model.stages[0].transform(df)
     cols = []
-    for i, tree in enumerate(forest.trees):
+    for i, tree in enumerate(model.stages[-1].trees):
         col = f"_tree_{i}"
         out = tree.copy().setFeaturesCol(VECTOR_COL).setPredictionCol(col).transform(out)
         cols.append(col)
     return out.withColumn(output, F.array(*cols)).drop(*cols, VECTOR_COL)
 
 
+def boosted_predictions(model: PipelineModel, df: DataFrame, iterations: list[int]) -> DataFrame:
+    """Append `prediction_<n>` for each n of `iterations`: what boosted trees
+    predict after n rounds. Boosting only adds trees, so the first n are the model
+    that a fit of n rounds gives."""
+    weights = model.stages[-1].treeWeights
+    trees = _each_tree(model, df, "_trees")
+    sums = {
+        f"prediction_{n}": sum((F.col("_trees")[i] * float(w) for i, w in enumerate(weights[:n])), F.lit(0.0))
+        for n in iterations
+    }
+    return trees.withColumns(sums).drop("_trees")
+
+
 def spread_of(values: str, lower: float = 0.1, upper: float = 0.9) -> dict[str, Column]:
     """Mean, nearest-rank lower and upper quantiles, and standard deviation
     of an array<double> column, as built-in array expressions."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from songcast import schemas, workspace
 from songcast.functions import names
 from songcast.operators import cleaning, linking, models
-from songcast.sources import tables, written
+from songcast.sources import tables, text, written
 
 
 # ---------------------------------------------------------------- parsing
@@ -52,6 +52,18 @@ def parsed_query_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- catalogue
 
+def _kept(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    """The Parquet table `name` that `build` computes, written when it does not
+    exist yet. A join with a written table has a plain shuffle on both sides, so
+    adaptive execution can split a hot key; beside an aggregate it cannot."""
+    path = workspace.table_dir(spark, tables_dir, name)
+    plan = build(spark, tables_dir)
+    with workspace.exclusive(path):
+        if not workspace.is_complete(spark, path):
+            plan.write.mode("overwrite").parquet(path)
+        return spark.read.schema(plan.schema).parquet(path)
+
+
 def artist_feature_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-artist mean of each song feature."""
     return linking.artist_averages(parsed_song_info(spark, tables_dir))
@@ -68,7 +80,10 @@ def build_merged_songs(
 ) -> DataFrame:
     """The merged song table as a lazy plan (not written). Artist means are
     computed from the songs unless a written means table is given."""
-    averages = written.read_artist_averages(spark, averages_path) if averages_path else None
+    if averages_path:
+        averages = written.read_artist_averages(spark, averages_path)
+    else:
+        averages = _kept(spark, tables_dir, "artist_means", artist_feature_averages)
     return linking.merge_songs(parsed_song_info(spark, tables_dir), averages, mode=mode)
 
 
@@ -76,12 +91,18 @@ def merged_songs_path(spark: SparkSession, tables_dir: str) -> str:
     return workspace.table_dir(spark, tables_dir, "merged_songs")
 
 
-def merged_songs(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+def merged_songs(
+    spark: SparkSession, tables_dir: str, out_path: str | None = None, averages_path: str | None = None
+) -> DataFrame:
     """Catalogue job: build the merged song table, write it as 17 headerless
-    comma fields (replacing earlier output) and return the written table."""
+    comma fields (replacing earlier output) and return the written table.
+    Given artist means need an output path of their own, as later jobs start
+    from the default one."""
+    if averages_path and not out_path:
+        raise ValueError("give an out_path with averages_path")
     path = out_path or merged_songs_path(spark, tables_dir)
     with workspace.exclusive(path):
-        written.write_merged_songs(build_merged_songs(spark, tables_dir), path)
+        written.write_merged_songs(build_merged_songs(spark, tables_dir, averages_path=averages_path), path)
         return written.read_merged_songs(spark, path)
 
 
@@ -114,6 +135,11 @@ def play_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linking.play_totals(valid_play_triplets(spark, tables_dir))
 
 
+def written_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The written jam counts and play totals, which all training sets share."""
+    return _kept(spark, tables_dir, "jam_counts", jam_counts), _kept(spark, tables_dir, "play_totals", play_totals)
+
+
 # -------------------------------------------------------- training table
 
 TRAINING_DIRS = {"basic": "training_table", "strict": "training_table_strict", "connectors": "training_table_connectors"}
@@ -140,8 +166,7 @@ def build_training_table(spark: SparkSession, tables_dir: str, mode: str = "basi
     return linking.build_training_table(
         songs,
         valid_downloads(spark, tables_dir, mode),
-        jam_counts(spark, tables_dir),
-        play_totals(spark, tables_dir),
+        *written_counts(spark, tables_dir),
     )
 
 
@@ -174,6 +199,38 @@ def written_training_table(spark: SparkSession, tables_dir: str, mode: str = "ba
         return training_table(spark, tables_dir, mode, path)
 
 
+def training_table_from_text(
+    spark: SparkSession,
+    songs_path: str,
+    downloads_path: str,
+    jams_path: str,
+    plays_path: str,
+    averages_path: str,
+    merged_path: str,
+    out_path: str,
+) -> DataFrame:
+    """The training table from delimited text files and supplied artist means.
+
+    Every file but the means starts with a header line. Fields go by position; a
+    short line has nulls. The means are used as given: an artist without a line
+    has no songs in the result, and repeated lines repeat the artist's songs. The
+    merged songs are written to `merged_path` without a header, the training table
+    to `out_path` with one; both replace earlier output.
+    """
+    songs = cleaning.parse_songs(text.scan_songs(spark, songs_path))
+    averages = text.scan_artist_averages(spark, averages_path)
+    merged = linking.join_artist_averages(names.normalize_names(songs, mode="basic"), averages)
+    written.write_merged_songs(merged, merged_path)
+    table = linking.build_training_table(
+        cleaning.impute_from_artist_averages(written.read_merged_songs(spark, merged_path)),
+        cleaning.valid_downloads(text.scan_downloads(spark, downloads_path), "basic"),
+        linking.jam_counts(text.scan_jams(spark, jams_path)),
+        linking.play_totals(cleaning.filter_valid_plays(text.scan_plays(spark, plays_path))),
+    )
+    written.write_training_table(table, out_path)
+    return written.read_training_file(spark, out_path, "named15")
+
+
 # ---------------------------------------------------- early training sets
 
 def _complete_song_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,16 +244,15 @@ def _complete_song_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_inner_join_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     songs = names.normalize_names(parsed_song_info(spark, tables_dir), mode="basic")
     joined = linking.join_all_inner(
-        songs, valid_downloads(spark, tables_dir, "basic"), jam_counts(spark, tables_dir), play_totals(spark, tables_dir)
+        songs, valid_downloads(spark, tables_dir, "basic"), *written_counts(spark, tables_dir)
     )
     return joined.select(schemas.INNER13.fieldNames())
 
 
 def build_left_join_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = _complete_song_sales(spark, tables_dir)
-    joined = linking.join_play_totals(
-        linking.join_jam_counts(pairs, jam_counts(spark, tables_dir)), play_totals(spark, tables_dir)
-    )
+    jams, plays = written_counts(spark, tables_dir)
+    joined = linking.join_play_totals(linking.join_jam_counts(pairs, jams), plays)
     return cleaning.fill_missing_counts(joined).select(schemas.NUMERIC11.fieldNames())
 
 
@@ -265,16 +321,19 @@ def build_feature_store(training: DataFrame) -> DataFrame:
     return cleaning.add_lookup_key(training, "strict").select(STORE_COLUMNS).distinct()
 
 
-def feature_store_path(spark: SparkSession, tables_dir: str) -> str:
-    return workspace.table_dir(spark, tables_dir, "feature_store")
+STORE_DIRS = {"basic": "feature_store", "strict": "feature_store_strict", "connectors": "feature_store_connectors"}
 
 
-def feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Serving-store job: build from the written training table, write with
-    a header (replacing earlier output) and return the written store."""
-    path = feature_store_path(spark, tables_dir)
+def feature_store_path(spark: SparkSession, tables_dir: str, mode: str = "basic") -> str:
+    return workspace.table_dir(spark, tables_dir, STORE_DIRS[mode])
+
+
+def feature_store(spark: SparkSession, tables_dir: str, mode: str = "basic") -> DataFrame:
+    """Serving-store job: build from the written training table of `mode`, write
+    with a header (replacing earlier output) and return the written store."""
+    path = feature_store_path(spark, tables_dir, mode)
     with workspace.exclusive(path):
-        written.write_csv(build_feature_store(written_training_table(spark, tables_dir)), path, header=True)
+        written.write_csv(build_feature_store(written_training_table(spark, tables_dir, mode)), path, header=True)
         return written.read_training_file(spark, path, "keyed9")
 
 

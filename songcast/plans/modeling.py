@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from songcast import schemas, workspace
 from songcast.functions import names
-from songcast.operators import cleaning, models, profiling
+from songcast.operators import cleaning, linking, models, profiling
 from songcast.plans import build, serving
-from songcast.sources import written
+from songcast.sources import tables, text, written
 
 TEST_FRACTION = 0.01
 
@@ -233,8 +233,164 @@ def prediction_rmse(spark: SparkSession, tables_dir: str, model_path: str | None
     return rmse_report(scored)
 
 
+def predict_requests(
+    spark: SparkSession,
+    requests_path: str,
+    store_path: str,
+    model_path: str,
+    out_path: str,
+    mode: str = "strict",
+) -> DataFrame:
+    """Score a file of `artist;title` request lines against a written feature
+    store, all named by path.
+
+    The names in a request are normalised in `mode` for the key. The predictions
+    are written as one headerless column, replacing earlier output. Returns
+    (artist_name, title, key, matched, prediction), one row per request and
+    matching store row, or one unmatched row.
+    """
+    model = models.load_model(spark, model_path)
+    store = written.open_store(spark, store_path)
+    lines = text.scan_requests(spark, requests_path).withColumn("query_id", F.monotonically_increasing_id())
+    requests = cleaning.parse_query_lines(lines, mode)
+    found = linking.lookup_features(requests, store)
+    scored = models.score(model, cleaning.fill_feature_defaults(found))
+    columns = ["artist_name", "title", "key", "matched", "prediction"]
+    # Written beside the bare column and read back, so nothing is scored twice.
+    scored.select(columns).write.mode("overwrite").parquet(out_path.rstrip("/") + "_keyed")
+    kept = spark.read.parquet(out_path.rstrip("/") + "_keyed")
+    written.write_predictions(kept, out_path)
+    return kept
+
+
+def unsold_song_forecast(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, out_path: str | None = None
+) -> DataFrame:
+    """Predicted downloads of the merged songs that no valid sale names, from
+    their own repaired features and the default price; written with a header."""
+    model = models.load_model(spark, model_path or preset_model_path(spark, tables_dir))
+    keys = {"_artist": names.strict("artist_name"), "_title": names.strict("title")}
+    sold = cleaning.filter_valid_downloads(tables.download_stats(spark, tables_dir)).withColumns(keys).select(*keys)
+    songs = build.written_merged_songs(spark, tables_dir).withColumns(keys)
+    unsold = cleaning.impute_from_artist_averages(songs.join(sold, list(keys), "left_anti"))
+    priced = unsold.withColumn("mean_price", F.lit(schemas.SERVING_DEFAULTS["mean_price"]))
+    scored = models.score(model, cleaning.fill_feature_defaults(priced))
+    result = scored.select("track_id", "song_id", "artist_name", "title", "prediction")
+    path = out_path or workspace.work_dir(spark, tables_dir, "unsold_song_forecast")
+    written.write_csv(result, path, header=True)
+    return written.read_csv(spark, path, result.schema, header=True)
+
+
 # ------------------------------------------------------------ experiments
 
+# The training sets a model can be fitted on, by the layout of their written file.
+TRAINING_SETS = {
+    "inner13": build.training_examples_inner13,
+    "numeric11": build.training_examples_numeric11,
+    "named15": build.training_examples,
+    "keyed9": train_test_split,
+}
+
+
+def set_examples(spark: SparkSession, tables_dir: str, training_set: str) -> DataFrame:
+    """The examples of one training set as `label` and the seven named inputs."""
+    if training_set not in TRAINING_SETS:
+        raise ValueError(f"unknown training set {training_set!r}; expected one of {sorted(TRAINING_SETS)}")
+    examples = TRAINING_SETS[training_set](spark, tables_dir)
+    _, order = schemas.LAYOUTS[training_set]
+    return examples.select("label", *[F.col("features")[i].alias(c) for i, c in enumerate(order)])
+
+
+def training_set_comparison(
+    spark: SparkSession,
+    tables_dir: str,
+    training_sets: tuple[str, ...] = tuple(TRAINING_SETS),
+    algorithm: str = "gbt",
+    seed: int = 42,
+    **params,
+) -> DataFrame:
+    """Fit the same model on each training set and report its error on the test
+    rows of the store. Examples equal to a test row are left out of the fit. Name
+    one set to train on it alone; every model is saved under its set's name."""
+    examples = {name: set_examples(spark, tables_dir, name) for name in training_sets}
+    test = prepared(store_split(spark, tables_dir, seed).where("is_test").select("label", *schemas.MODEL_INPUTS))
+
+    def run(name: str) -> tuple:
+        train = prepared(examples[name].join(test, test.columns, "left_anti"))
+        try:
+            train_rows, test_rows, rmse = train.count(), test.count(), None
+            if train_rows:
+                _, inputs = schemas.LAYOUTS[name]
+                model = models.make_pipeline(algorithm, inputs, seed=seed, **params).fit(train)
+                label = models.model_name(algorithm, name, {**params, "seed": seed})
+                path = models.save_model(spark, model, models_dir(spark, tables_dir), label)
+                rmse = models.rmse_row(models.score(models.load_model(spark, path), test)).first()["rmse"]
+            return name, train_rows, test_rows, rmse
+        finally:
+            train.unpersist()
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(TRAINING_SETS)) as pool:
+            rows = list(pool.map(run, training_sets))
+    finally:
+        test.unpersist()
+    return spark.createDataFrame(rows, "training_set string, train_rows bigint, test_rows bigint, rmse double")
+
+
+FOLDS = 3
+
+
+def tune_gbt_model(
+    spark: SparkSession,
+    tables_dir: str,
+    iterations: tuple[int, ...] = (10, 20),
+    depths: tuple[int, ...] = (10, 15),
+    seed: int = 42,
+) -> DataFrame:
+    """Cross-validated error of boosted trees for each number and depth of trees;
+    the best setting is fitted on all rows and saved as `gbt_tuned`.
+
+    All rows of a key share a fold. One fit per depth and fold serves every number
+    of trees, as a shorter run of boosting is the start of a longer one.
+    """
+    store = build.written_feature_store(spark, tables_dir)
+    complete = cleaning.drop_incomplete_rows(store, schemas.MODEL_INPUTS + ["downloads"])
+    fold = F.pmod(F.xxhash64(F.lit(int(seed)), "key"), F.lit(FOLDS))
+    rows = prepared(complete.select(F.col("downloads").alias("label"), *schemas.MODEL_INPUTS, fold.alias("fold")))
+
+    def pipeline(max_iter: int, max_depth: int):
+        return models.make_pipeline("gbt", schemas.MODEL_INPUTS, seed=seed, max_iter=max_iter, max_depth=max_depth)
+
+    def squared_errors(task: tuple[int, int]) -> list[float]:
+        depth, held_out = task
+        model = pipeline(max(iterations), depth).fit(rows.where(F.col("fold") != held_out))
+        scored = models.boosted_predictions(model, rows.where(F.col("fold") == held_out), list(iterations))
+        errors = [F.sum(F.pow(F.col("label") - F.col(f"prediction_{n}"), 2)) for n in iterations]
+        return list(scored.agg(*errors).first())
+
+    try:
+        sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
+        total = sum(sizes.values())
+        tasks = [(depth, f) for depth in depths for f in sizes] if len(sizes) > 1 else []
+        with ThreadPoolExecutor(max_workers=len(depths) * FOLDS) as pool:
+            errors = dict(zip(tasks, pool.map(squared_errors, tasks)))
+        report = []
+        for i, n in enumerate(iterations):
+            for depth in depths:
+                rmse = (sum(errors[depth, f][i] for f in sizes) / total) ** 0.5 if errors else None
+                report.append((n, depth, total, rmse))
+        best = min(report, key=lambda r: (r[3] is None, r[3] or 0.0, r[0], r[1]))
+        if total:
+            name = models.model_name("gbt_tuned", "feature_store", {"seed": seed})
+            models.save_model(spark, pipeline(best[0], best[1]).fit(rows), models_dir(spark, tables_dir), name)
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        [(*r, r is best) for r in report],
+        "max_iter int, max_depth int, scored_rows bigint, rmse double, chosen boolean",
+    )
+
+
 def model_comparison(
     spark: SparkSession,
     tables_dir: str,
@@ -397,37 +553,43 @@ def sampled_feature_correlations(spark: SparkSession, tables_dir: str, fraction:
     return profiling.feature_correlations(sample, schemas.MODEL_INPUTS)
 
 
-def model_feature_importances(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Importance of each model input in a saved model (default: the
-    serving model), ranked.
+def shuffled_columns(df: DataFrame, cols: list[str], seed: int = 42) -> DataFrame:
+    """Append `shuffled_<c>` for each of `cols`: the value of another random row.
+    Rows trade values within random groups of about a thousand, so no task has to
+    order all of them."""
+    groups = df.count() // 1000 + 1
+    order = F.xxhash64(F.lit(int(seed)), *df.columns)
+    group = Window.partitionBy(F.pmod(F.xxhash64(order), F.lit(groups)))
+    following, whole = group.orderBy(order), group.orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    return df.withColumns(
+        {f"shuffled_{c}": F.coalesce(F.lead(c).over(following), F.first(c).over(whole)) for c in cols}
+    )
 
-    Tree models report MLlib's impurity-based importances. A linear model
-    reports |coefficient| times the input's standard deviation over the
-    store's training rows, normalised to sum to 1.
-    """
-    path = model_path or preset_model_path(spark, tables_dir)
-    pipeline = models.load_model(spark, path)
-    inputs = pipeline.stages[0].getInputCols()
-    reg = pipeline.stages[-1]
-    if hasattr(reg, "featureImportances"):
-        weights = [float(w) for w in reg.featureImportances.toArray()]
-        table = spark.createDataFrame(list(zip(inputs, weights)), "feature string, weight double")
-    else:
-        coefs = spark.createDataFrame(
-            [(c, float(abs(w))) for c, w in zip(inputs, reg.coefficients.toArray())], "feature string, coef double"
-        )
-        train = store_split(spark, tables_dir).filter(~F.col("is_test"))
-        spreads = profiling.stack_wide(
-            train.agg(*[F.stddev_pop(c).alias(f"{c}__std") for c in inputs]), inputs, ["std"], "feature"
-        )
-        table = coefs.join(spreads, "feature").select("feature", (F.col("coef") * F.col("std")).alias("weight"))
-    total = F.sum("weight").over(Window.partitionBy())
-    ranked = table.select(
-        F.lit(models.algorithm_of(pipeline)).alias("algorithm"),
-        "feature",
-        F.try_divide(F.col("weight"), total).alias("importance"),
+
+def model_feature_importances(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, seed: int = 42
+) -> DataFrame:
+    """How much a saved model (default: the serving model) needs each input:
+    the growth of its error over the test rows when that input is shuffled among
+    them. Null without test rows; an input the model ignores has importance 0."""
+    model = models.load_model(spark, model_path or preset_model_path(spark, tables_dir))
+    inputs = model.stages[0].getInputCols()
+    test = store_split(spark, tables_dir, seed).where("is_test").select("label", *inputs)
+    shuffled = prepared(shuffled_columns(test, inputs, seed))
+    try:
+        base = models.rmse_row(models.score(model, shuffled)).first()["rmse"]
+        rows = []
+        for c in inputs:
+            error = models.rmse_row(models.score(model, shuffled.withColumn(c, F.col(f"shuffled_{c}")))).first()["rmse"]
+            rows.append((models.algorithm_of(model), c, None if base is None else error - base))
+    finally:
+        shuffled.unpersist()
+    rows.sort(key=lambda r: (-(r[2] or 0.0), r[1]))
+    return spark.createDataFrame(
+        [(*r, n) for n, r in enumerate(rows, 1)], "algorithm string, feature string, importance double, rank int"
     )
-    return ranked.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
 
 
 def forest_model_path(spark: SparkSession, tables_dir: str, num_trees: int = 100, max_depth: int = 15, seed: int = 42) -> str:

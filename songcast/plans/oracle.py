@@ -537,3 +537,41 @@ ORACLE_SQL = {
     "artist_download_summary": ARTIST_DOWNLOAD_SUMMARY_SQL,
     "jam_arrival_delay_profile": JAM_ARRIVAL_DELAY_PROFILE_SQL,
 }
+
+ORACLE_SQL["streaming_feature_store"] = ORACLE_SQL["feature_store"]
+
+ORACLE_SQL["jamming_users_per_track"] = """
+SELECT j.track_id, count(DISTINCT u.user_id) AS users, count(DISTINCT j.jam_id) AS jams,
+       count(DISTINCT CASE WHEN u.user_id IS NULL THEN j.jam_id END) AS unknown_jams
+FROM jam_links j LEFT JOIN jam_users u ON u.jam_id = j.jam_id
+GROUP BY j.track_id
+"""
+
+
+def _words(x: str) -> str:
+    pieces = f"list_transform(regexp_split_to_array({x}, '[\\s\\v\\p{{Z}}\\x{{85}}]+'), lambda w: {_strict('w')})"
+    return f"list_distinct(list_filter({pieces}, lambda w: w IS NOT NULL AND w NOT IN ('and', 'feat', 'vs')))"
+
+
+def _shared(a: str, b: str) -> str:
+    return (
+        f"coalesce(len(list_intersect({a}, {b}))::DOUBLE / nullif(len(list_distinct(list_concat({a}, {b}))), 0), 0)"
+    )
+
+
+ORACLE_SQL["suggested_sale_links"] = f"""
+WITH unlinked AS ({ORACLE_SQL["unlinked_downloads"]}),
+sales AS (
+    SELECT DISTINCT artist_name, title, {_words("artist_name")} AS a, {_words("title")} AS t FROM unlinked
+),
+songs AS (
+    SELECT DISTINCT artist_name, title, {_words("artist_name")} AS a, {_words("title")} AS t
+    FROM song_info WHERE title IS NOT NULL
+),
+pairs AS (
+    SELECT s.artist_name AS sale_artist, s.title AS sale_title, g.artist_name AS song_artist, g.title AS song_title,
+           {_shared("s.a", "g.a")} AS artist_similarity, {_shared("s.t", "g.t")} AS title_similarity
+    FROM sales s, songs g
+)
+SELECT * FROM pairs WHERE artist_similarity > 0.5 AND title_similarity > 0.5
+"""

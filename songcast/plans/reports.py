@@ -4,7 +4,7 @@ distributed aggregation; row-level listings keep every qualifying row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songcast import schemas
@@ -296,8 +296,10 @@ def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.feature_correlations(build.written_training_table(spark, tables_dir), schemas.CANDIDATES)
 
 
-def correlated_feature_selection(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Model inputs whose |r| with downloads is at least `threshold`."""
+def correlated_feature_selection(spark: SparkSession, tables_dir: str, threshold: float) -> DataFrame:
+    """Model inputs whose |r| with downloads is at least `threshold` (0 to 1)."""
+    if not 0 <= threshold <= 1:
+        raise ValueError(f"threshold must lie in [0, 1], not {threshold}")
     corr = profiling.feature_correlations(build.written_training_table(spark, tables_dir), schemas.MODEL_INPUTS)
     return corr.filter(F.col("r").isNotNull() & (F.abs("r") >= F.lit(float(threshold)))).select("feature", "r")
 
@@ -410,3 +412,85 @@ def jam_arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame
         (F.col("rows") / total).alias("share"),
         (running / total).alias("cumulative_share"),
     )
+
+
+def jamming_users_per_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per track, its distinct jams, the distinct users who made them and the
+    jams whose user is unknown. A track's jams are counted per user before they
+    meet, so that a hot track is small by then."""
+    jams = tables.jam_links(spark, tables_dir).select("track_id", "jam_id").distinct()
+    makers = tables.jam_users(spark, tables_dir).groupBy("jam_id").agg(F.min("user_id").alias("user_id"))
+    per_user = jams.join(makers, "jam_id", "left").groupBy("track_id", "user_id").agg(F.count("*").alias("jams"))
+    return per_user.groupBy("track_id").agg(
+        F.count("user_id").alias("users"),
+        F.sum("jams").alias("jams"),
+        F.coalesce(F.sum(F.when(F.isnull("user_id"), F.col("jams"))), F.lit(0)).cast("bigint").alias("unknown_jams"),
+    )
+
+
+# ---------------------------------------------------------- suggested links
+
+def _frequent_words(texts: DataFrame, words: str) -> DataFrame:
+    """One row with a map `<words>_counts` from each word in over a thousandth of
+    the texts to its number of texts; the map thus holds at most a thousand times
+    the mean number of words a text."""
+    total = texts.agg(F.count("*").alias("texts"))
+    counts = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    frequent = counts.crossJoin(F.broadcast(total)).where("n * 1000 > texts")
+    return frequent.agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias(f"{words}_counts"))
+
+
+def _signature(words: str) -> Column:
+    """The rarest words of a set, so many that two sets that share more than half
+    of all their words have one of these in common."""
+    counts = F.col(f"{words}_counts")
+    ranked = F.array_sort(F.transform(words, lambda w: F.struct(F.coalesce(counts[w], F.lit(0)).alias("n"), w.alias("word"))))
+    size = F.size(words)
+    return F.slice(ranked, F.lit(1), size - F.floor(size / 2).cast("int"))["word"]
+
+
+def suggest_links(sales: DataFrame, songs: DataFrame, above: float = 0.5) -> DataFrame:
+    """Pairs of a sale and a song (`artist_name`, `title`) whose artists and titles
+    each share more than `above` (at least 0.5) of their words.
+
+    Sets with such a share have one of their rarer words in common, so only pairs
+    that meet in a rare artist word and a rare title word are compared.
+    """
+    if not 0.5 <= above < 1:
+        raise ValueError(f"above must lie in [0.5, 1), not {above}")
+
+    def worded(df: DataFrame, side: str) -> DataFrame:
+        texts = df.select("artist_name", "title").distinct()
+        return texts.select(
+            F.lit(side).alias("side"), "artist_name", "title",
+            names.word_set("artist_name").alias("artist_words"), names.word_set("title").alias("title_words"),
+        ).where((F.size("artist_words") > 0) & (F.size("title_words") > 0))
+
+    texts = worded(sales, "sale").unionByName(worded(songs, "song"))
+    for words in ("artist_words", "title_words"):
+        texts = texts.crossJoin(F.broadcast(_frequent_words(texts.select(words), words)))
+    keyed = texts.withColumn("artist_key", F.explode(_signature("artist_words")))
+    keyed = keyed.withColumn("title_key", F.explode(_signature("title_words")))
+
+    def half(side: str) -> DataFrame:
+        columns = {c: f"{side}_{c}" for c in ("artist_name", "title", "artist_words", "title_words")}
+        return keyed.where(F.col("side") == side).select(
+            "artist_key", "title_key", *[F.col(c).alias(new) for c, new in columns.items()]
+        )
+
+    def similarity(words: str) -> Column:
+        a, b = f"sale_{words}", f"song_{words}"
+        return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+    pairs = half("sale").join(half("song"), ["artist_key", "title_key"]).select(
+        F.col("sale_artist_name").alias("sale_artist"), "sale_title",
+        F.col("song_artist_name").alias("song_artist"), "song_title",
+        similarity("artist_words").alias("artist_similarity"), similarity("title_words").alias("title_similarity"),
+    )
+    return pairs.where((F.col("artist_similarity") > above) & (F.col("title_similarity") > above)).distinct()
+
+
+def suggested_sale_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs whose names share most words with a sale that exact names cannot link."""
+    songs = tables.song_info(spark, tables_dir).where(F.col("title").isNotNull())
+    return suggest_links(unlinked_downloads(spark, tables_dir), songs)

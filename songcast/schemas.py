@@ -86,6 +86,8 @@ JAM_LINKS = T.StructType(
     ]
 )
 
+JAM_USERS = _strings(["jam_id", "user_id"])
+
 PLAY_TRIPLETS = _strings(["user_id", "song_id", "play_count"])
 
 QUERY_LINES = T.StructType(
@@ -99,6 +101,7 @@ RAW_TABLES = {
     "song_info": SONG_INFO,
     "download_stats": DOWNLOAD_STATS,
     "jam_links": JAM_LINKS,
+    "jam_users": JAM_USERS,
     "play_triplets": PLAY_TRIPLETS,
     "query_lines": QUERY_LINES,
 }

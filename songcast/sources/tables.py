@@ -41,3 +41,7 @@ def play_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def query_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "query_lines")
+
+
+def jam_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "jam_users")

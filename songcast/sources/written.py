@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from songcast import schemas
 
@@ -102,6 +103,18 @@ def read_training_file(spark: SparkSession, path: str, layout: str = "named15")
     return read_csv(spark, path, schema, header=True)
 
 
+def open_store(spark: SparkSession, path: str) -> DataFrame:
+    """The feature store written at `path`; a clear error when there is none."""
+    columns = schemas.FEATURE_STORE.fieldNames()
+    try:
+        found = spark.read.options(**CSV_OPTIONS).option("header", True).csv(path).columns
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no feature store at {path!r}") from error
+    if found != columns:
+        raise ValueError(f"{path!r} holds no feature store: its columns are {found}, not {columns}")
+    return read_training_file(spark, path, "keyed9")
+
+
 def scan_training_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a comma-separated file with a header: by `schema` when given
     (names checked against the header), else with inferred types, which

@@ -1,115 +1,51 @@
 """Merging streamed engagement counts into the written training table.
 
-The training table's catalogue and sales side is fixed; its `jam_count`
-and `taste_count` change as jam and listening lines arrive. The table is
-stored in hash buckets of `track_id` (one folder per bucket), beside a
-small map from each song to the buckets holding its rows. Each micro-batch
-carries the new running totals of the tracks and songs it touched; the
-touched buckets follow from those keys alone, and only those buckets are
-read, recomputed and replaced (dynamic partition overwrite), so a batch
-costs a bounded share of the table instead of all of it. Totals, not increments, are
-merged, so replaying a batch after a failure gives the same table.
+The training table's catalogue and sales side is fixed; its `jam_count` and
+`taste_count` change as jam and listening lines arrive. The song-sale pairs are
+therefore written once, without counts. Each micro-batch publishes the running
+totals of the tracks and songs it touched, and readers join the latest totals to
+the pairs. A batch thus costs what it changed and rewrites no earlier file.
+Totals, not increments, are merged, so replaying a batch after a failure gives
+the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from songcast import schemas
-from songcast.operators import cleaning
+from songcast import schemas, workspace
+from songcast.operators import cleaning, linking
+from songcast.streaming.tables import KeyedUpdates
 
-TRAINING_COLUMNS = schemas.TRAINING_TABLE.fieldNames()
-
-# The stored table: the training table plus its bucket number.
-_STORED = T.StructType(schemas.TRAINING_TABLE.fields + [T.StructField("bucket", T.IntegerType(), True)])
-_SONG_MAP = T.StructType([T.StructField("song_id", T.StringType(), True), T.StructField("bucket", T.IntegerType(), True)])
+_COUNTS = ["jam_count", "taste_count"]
 
 
 class TrainingTableRefresh:
-    """A bucketed copy of the training table kept current by streams."""
+    """A training table whose counts streams keep current."""
 
-    def __init__(self, path: str, buckets: int = 64):
+    def __init__(self, path: str, compact_every: int = 20):
         self.path = path.rstrip("/")
-        self.buckets = int(buckets)
-
-    def _bucket(self, col: str = "track_id") -> F.Column:
-        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
-
-    @property
-    def song_map_path(self) -> str:
-        return self.path + "_song_buckets"
+        self.totals = KeyedUpdates(self.path + "_totals", ["kind", "key"], ["total"], compact_every)
 
     def initialise(self, spark: SparkSession, training: DataFrame) -> None:
-        """Write the table with zero counts, and the map from each song to
-        the buckets holding its rows, unless a previous run did."""
-        try:
-            spark.read.text(self.song_map_path + "/_SUCCESS")
-            return
-        except AnalysisException:
-            pass
-        base = training.withColumns({"jam_count": F.lit(0).cast("bigint"), "taste_count": F.lit(0).cast("bigint")})
-        base.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(self.path)
-        # Catalogue and sales are fixed, so the song-to-bucket map never
-        # changes; it is written after the table, as the completion marker.
-        table = self._stored(spark)
-        table.select("song_id", "bucket").distinct().write.mode("overwrite").parquet(self.song_map_path)
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        # Explicit schemas, so an empty table (no bucket folders) still reads.
-        return spark.read.schema(_STORED).parquet(self.path)
+        """Write the song-sale pairs of `training`, unless a previous run did."""
+        if not workspace.is_complete(spark, self.path):
+            training.drop(*_COUNTS).write.mode("overwrite").parquet(self.path)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark).select(TRAINING_COLUMNS)
+        """The training table with the counts merged so far."""
+        totals = self.totals.current(spark, "kind string, key string, total bigint")
+        jams = totals.where("kind = 'jam'").select(F.col("key").alias("track_id"), F.col("total").alias("jam_count"))
+        plays = totals.where("kind = 'play'").select(F.col("key").alias("song_id"), F.col("total").alias("taste_count"))
+        pairs = spark.read.parquet(self.path)
+        counted = linking.join_play_totals(linking.join_jam_counts(pairs, jams), plays)
+        return cleaning.fill_missing_counts(counted).select(schemas.TRAINING_TABLE.fieldNames())
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Merge one batch of (kind, key, total) running totals."""
-        spark = updates.sparkSession
-        updates = updates.persist()
-        jam = updates.filter(F.col("kind") == "jam").select(
-            F.col("key").alias("track_id"), F.col("total").alias("_new_jam")
-        )
-        play = updates.filter(F.col("kind") == "play").select(
-            F.col("key").alias("song_id"), F.col("total").alias("_new_taste")
-        )
-        current = self._stored(spark)
-        # Touched buckets come from the updated keys alone: a track's bucket
-        # is a hash of its id, and a song's buckets come from the small
-        # song map. The table itself is read only in those buckets.
-        song_map = spark.read.schema(_SONG_MAP).parquet(self.song_map_path)
-        touched = (
-            jam.select(self._bucket().alias("bucket"))
-            .unionByName(song_map.join(play, "song_id", "left_semi").select("bucket"))
-            .distinct()
-        )
-        # At most `buckets` values, so collecting them is bounded.
-        buckets = [r["bucket"] for r in touched.collect()]
-        if buckets:
-            affected = current.filter(F.col("bucket").isin(buckets))
-            merged = (
-                affected.join(jam, "track_id", "left")
-                .join(play, "song_id", "left")
-                .withColumns(
-                    {
-                        "jam_count": F.coalesce("_new_jam", "jam_count"),
-                        "taste_count": F.coalesce("_new_taste", "taste_count"),
-                    }
-                )
-                .select(*TRAINING_COLUMNS, "bucket")
-            )
-            # A reliable checkpoint cuts the read of the buckets about to be
-            # replaced, so the overwrite never reads the files it deletes.
-            merged = merged.checkpoint(eager=True)
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(self.path)
-            )
-        updates.unpersist()
+        self.totals.publish(updates, batch_id)
 
     def start(
         self, jams: DataFrame, plays: DataFrame, checkpoint: str, interval: str | None = None

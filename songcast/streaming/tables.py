@@ -10,8 +10,9 @@ batch grows with the keys it touched, not with the table.
 So that readers do not re-aggregate an ever-growing log, every
 `compact_every` batches the current values are written as a snapshot
 (`<path>_snapshots/upto=<n>`), and a marker row is appended once the
-snapshot is complete. Readers start from the latest marked snapshot and
-read only the log partitions after it (partition pruning skips the rest).
+snapshot is complete. Readers start from the latest marked snapshot and list
+only the two groups of batches (`epoch=<n>`) that can hold later ones.
+`compact_every` must stay the same for the life of a table.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ class KeyedUpdates:
         self.values = list(values)
         self.compact_every = int(compact_every)
 
+    def _epoch(self, batch_id: int) -> int:
+        return batch_id // self.compact_every if self.compact_every else 0
+
     @property
     def snapshots(self) -> str:
         return self.path + "_snapshots"
@@ -42,7 +46,7 @@ class KeyedUpdates:
         """Write one batch's updated keys (idempotent per `batch_id`), and
         compact every `compact_every` batches."""
         updates.select(*self.keys, *self.values).write.mode("overwrite").parquet(
-            f"{self.path}/batch_id={int(batch_id)}"
+            f"{self.path}/epoch={self._epoch(int(batch_id))}/batch_id={int(batch_id)}"
         )
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(updates.sparkSession, int(batch_id))
@@ -61,8 +65,9 @@ class KeyedUpdates:
         """Latest values from the last snapshot before `before` plus the log
         after it (up to `upto`)."""
         snap = self._latest_snapshot(spark, before)
+        recent = "" if snap is None else f"/epoch={{{self._epoch(snap)},{self._epoch(snap) + 1}}}"
         try:
-            log = spark.read.parquet(self.path)
+            log = spark.read.option("basePath", self.path).parquet(self.path + recent)
         except AnalysisException:
             log = None
         parts = []

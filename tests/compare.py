@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["song_info", "download_stats", "jam_links", "play_triplets", "query_lines"]
+RAW_TABLES = ["song_info", "download_stats", "jam_links", "jam_users", "play_triplets", "query_lines"]
 
 
 def duck_connection(tables_dir: str):

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from songcast import schemas
+from songcast.functions import names
 from songcast.operators import models
-from songcast.plans import build, modeling
+from songcast.plans import build, modeling, reports
 
 
 def test_linear_model_equals_least_squares(spark):
@@ -141,7 +142,7 @@ def test_feature_importances_rank_price_first(spark, mid):
     path = models.latest_model(spark, modeling.models_dir(spark, mid), name)
     rows = modeling.model_feature_importances(spark, mid, path).collect()
     assert sorted(r["feature"] for r in rows) == sorted(schemas.MODEL_INPUTS)
-    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert [r["importance"] for r in rows] == sorted((r["importance"] for r in rows), reverse=True)
     assert [r["rank"] for r in sorted(rows, key=lambda r: r["rank"])] == list(range(1, 8))
     assert min(rows, key=lambda r: r["rank"])["feature"] == "mean_price"
 
@@ -172,3 +173,92 @@ def test_empty_tables_fail_clearly_or_give_empty_results(spark, scratch):
         modeling.train_linear_model(spark, scratch)
     assert modeling.segmented_models(spark, scratch).count() == 0
     assert jobs.streaming_training_table_refresh(spark, scratch).count() == 0
+
+
+SMALL = {"max_iter": 2, "max_depth": 2}
+
+
+def _saved(spark, tables_dir, scratch, algorithm="linear", **params):
+    split = modeling.store_split(spark, tables_dir)
+    model = models.make_pipeline(algorithm, schemas.MODEL_INPUTS, **params).fit(split)
+    return models.save_model(spark, model, scratch, algorithm)
+
+
+def test_shuffled_columns_hold_the_same_values(spark):
+    df = spark.range(3000).select("id", (F.col("id") * 2).alias("x"))
+    rows = modeling.shuffled_columns(df, ["x"]).collect()
+    assert sorted(r["shuffled_x"] for r in rows) == sorted(r["x"] for r in rows)
+    assert sum(r["shuffled_x"] == r["x"] for r in rows) < 30
+
+
+def test_first_boosting_rounds_are_a_shorter_fit(spark, tiny):
+    split = modeling.store_split(spark, tiny).cache()
+    long, short = (
+        models.make_pipeline("gbt", schemas.MODEL_INPUTS, max_iter=n, max_depth=3).fit(split) for n in (5, 2)
+    )
+    expected = [r["prediction"] for r in models.score(short, split).orderBy("key", "label").collect()]
+    found = models.boosted_predictions(long, split, [2, 5]).orderBy("key", "label").collect()
+    assert [r["prediction_2"] for r in found] == pytest.approx(expected)
+    split.unpersist()
+
+
+def test_tuning_chooses_the_lowest_error_and_saves_a_usable_model(spark, tiny):
+    rows = modeling.tune_gbt_model(spark, tiny, iterations=(1, 3), depths=(1, 3)).collect()
+    assert {(r["max_iter"], r["max_depth"]) for r in rows} == {(1, 1), (1, 3), (3, 1), (3, 3)}
+    assert [r["rmse"] for r in rows if r["chosen"]] == [min(r["rmse"] for r in rows)]
+    name = models.model_name("gbt_tuned", "feature_store", {"seed": 42})
+    path = models.latest_model(spark, modeling.models_dir(spark, tiny), name)
+    assert modeling.predict_downloads(spark, tiny, path).count() > 0
+
+
+def test_each_training_set_trains_a_model(spark, mid):
+    rows = {r["training_set"]: r for r in modeling.training_set_comparison(spark, mid, **SMALL).collect()}
+    assert set(rows) == {"inner13", "numeric11", "named15", "keyed9"}
+    assert len({r["test_rows"] for r in rows.values()}) == 1
+    split = modeling.store_split(spark, mid)
+    assert 0 < rows["keyed9"]["train_rows"] <= split.where("not is_test").count()
+    assert all(r["rmse"] > 0 for r in rows.values())
+    with pytest.raises(ValueError, match="unknown training set"):
+        modeling.training_set_comparison(spark, mid, ("other",))
+
+
+def test_forecast_covers_exactly_the_unsold_songs(spark, tiny, scratch):
+    rows = modeling.unsold_song_forecast(spark, tiny, _saved(spark, tiny, scratch), f"{scratch}/out").collect()
+
+    def keyed(df):
+        return df.select("*", names.strict("artist_name").alias("a"), names.strict("title").alias("t")).collect()
+
+    sold = {(r["a"], r["t"]) for r in keyed(build.valid_downloads(spark, tiny)) if r["a"] and r["t"]}
+    unsold = [r["track_id"] for r in keyed(build.written_merged_songs(spark, tiny)) if (r["a"], r["t"]) not in sold]
+    assert sorted(r["track_id"] for r in rows) == sorted(unsold)
+    assert all(r["prediction"] is not None for r in rows)
+
+
+def test_served_predictions_are_written_and_replaced(spark, tiny, scratch):
+    path, out = _saved(spark, tiny, scratch), f"{scratch}/out"
+    modeling.predict_downloads(spark, tiny, path, out)
+    rows = modeling.predict_downloads(spark, tiny, path, out).collect()
+    lines = [float(r["value"]) for r in spark.read.text(out).collect()]
+    assert sorted(lines) == sorted(r["prediction"] for r in rows)
+    report = modeling.prediction_rmse(spark, tiny, path).first()
+    assert report["rows_all"] == len(rows) and report["rows_matched"] == sum(r["matched"] for r in rows)
+    assert report["rmse_all"] >= 0 and report["rmse_matched"] >= 0
+
+
+def test_ablation_leaves_each_candidate_out_once(spark, mid):
+    rows = modeling.feature_ablation(spark, mid, num_trees=2, max_depth=2).collect()
+    assert sorted(r["left_out"] for r in rows) == sorted(["none", *schemas.CANDIDATES])
+    assert {r["features_used"] for r in rows if r["left_out"] != "none"} == {8}
+    assert all(r["rmse"] > 0 for r in rows)
+
+
+def test_preset_parameters_reach_the_model():
+    stage = models.make_pipeline("gbt", schemas.MODEL_INPUTS, **models.GBT_PRESET).getStages()[-1]
+    assert (stage.getMaxIter(), stage.getMaxDepth(), stage.getStepSize(), stage.getMaxBins()) == (20, 15, 0.1, 32)
+
+
+def test_sampled_correlations_are_close(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.1")
+    sampled = {r["feature"]: r["r"] for r in modeling.sampled_feature_correlations(spark, tables_dir).collect()}
+    whole = {r["feature"]: r["r"] for r in reports.feature_correlations(spark, tables_dir).collect()}
+    assert all(abs(r - whole[name]) <= 0.05 for name, r in sampled.items())

@@ -4,13 +4,14 @@ a Cartesian product, and read only the columns they need."""
 import pytest
 
 from registry import job
+from songcast import schemas
 
 TABLE_JOBS = [
     "parsed_song_info", "download_validity", "valid_downloads", "valid_play_triplets", "parsed_query_lines",
     "artist_feature_averages", "repaired_artist_averages", "jam_counts", "play_totals", "listeners_per_song",
     "approx_listeners_per_song", "conflicting_track_rows", "missing_value_profile", "artists_without_values",
     "normalisation_collisions", "artist_engagement_summary", "unlinked_downloads", "name_match_rates",
-    "raw_input_quality",
+    "raw_input_quality", "jamming_users_per_track",
 ]
 
 
@@ -49,3 +50,33 @@ def test_lookup_filters_the_store_by_requested_keys(spark, tiny):
 
     plan = _plan(serving.feature_lookup(spark, tiny))
     assert "LeftSemi" in plan
+
+
+def test_songs_of_a_hot_artist_are_split(spark, scratch):
+    from songcast.plans import build
+
+    # A made-up catalogue in which one artist has nearly all songs.
+    songs = spark.range(40_000).selectExpr(
+        "concat('T', id) AS track_id", "if(id % 50 = 0, concat('A', id), 'hot') AS artist_id", "concat('S', id) AS song_id",
+        "uuid() AS artist_name", "uuid() AS title", "'1' AS duration", "'1' AS loudness", "'1' AS tempo",
+        "'1' AS artist_familiarity", "'1' AS artist_hotness", "'1' AS song_hotness", "'2000' AS year",
+    )
+    songs.repartition(8).write.parquet(f"{scratch}/song_info.parquet")
+    for name in ("download_stats", "jam_links", "play_triplets"):
+        spark.createDataFrame([], schemas.RAW_TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        merged = build.build_merged_songs(spark, scratch)
+        assert len(merged.collect()) == 40_000
+        assert "skew=true" in _plan(merged)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

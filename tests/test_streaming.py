@@ -89,7 +89,7 @@ def test_training_table_refresh_in_batches(spark, odd, scratch):
     jams, plays = tables.jam_links(spark, odd), tables.play_triplets(spark, odd)
     _land(jams, os.path.join(scratch, "jams"), 3, "arrived_at")
     _land(plays, os.path.join(scratch, "plays"), 2)
-    refresh = TrainingTableRefresh(os.path.join(scratch, "table"), buckets=8)
+    refresh = TrainingTableRefresh(os.path.join(scratch, "table"))
     refresh.initialise(spark, build.build_training_table(spark, odd))
     out = refresh.run(
         spark,
@@ -145,7 +145,7 @@ def test_continuous_jam_counts_pick_up_new_files(spark, tiny, scratch):
 
 
 def test_refresh_batch_replay_is_idempotent(spark, tiny, scratch):
-    refresh = TrainingTableRefresh(os.path.join(scratch, "table"), buckets=4)
+    refresh = TrainingTableRefresh(os.path.join(scratch, "table"))
     refresh.initialise(spark, build.build_training_table(spark, tiny))
     updates = spark.createDataFrame(
         [("jam", r["track_id"], 7) for r in build.build_training_table(spark, tiny).limit(3).collect()]
@@ -186,3 +186,51 @@ def test_registered_stream_reads_a_table_folder(spark, tiny, scratch):
     out = jobs.streaming_jam_counts(spark, folder)
     a, b = diff(out.collect(), linking.jam_counts(tables.jam_links(spark, tiny)).collect())
     assert not a and not b
+
+
+def test_refresh_batch_leaves_earlier_files_alone(spark, tiny, scratch):
+    refresh = TrainingTableRefresh(os.path.join(scratch, "table"))
+    refresh.initialise(spark, build.build_training_table(spark, tiny))
+    track = refresh.table(spark).first()["track_id"]
+    refresh.merge(spark.createDataFrame([("jam", track, 5)], "kind string, key string, total bigint"), 0)
+
+    def files():
+        found = (os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names)
+        return {f: os.stat(f).st_mtime_ns for f in found}
+
+    before = files()
+    refresh.merge(spark.createDataFrame([("jam", track, 6)], "kind string, key string, total bigint"), 1)
+    after = files()
+    assert before.items() <= after.items()
+    assert {r["jam_count"] for r in refresh.table(spark).where(f"track_id = '{track}'").collect()} == {6}
+
+
+def test_growing_store_adds_each_row_once(spark, scratch):
+    from songcast.streaming.store import GrowingStore
+
+    # Sales lines and a song made up for this test.
+    features = ", ".join(f"0.5D AS {c}" for c in schemas.FEATURES)
+    songs = spark.sql(f"SELECT 'ann' AS artist_name, 'sun' AS title, {features}")
+    store = GrowingStore(scratch, songs)
+
+    def add(batch, *lines):
+        store.add(spark.createDataFrame(list(lines), schemas.DOWNLOAD_STATS), batch)
+
+    add(0, ("Ann", "Sun", "1.5", "10", "good"), ("Ann", "Sun", "1.5", "10", "good"), ("Ann", "Sun", "x", "1", "good"))
+    add(1, ("ANN", "sun", "1.5", "10", "poor"), ("Ann", "Sun", "1.5", "11", "good"), (None, None, None, None, None))
+    add(1, ("ANN", "sun", "1.5", "10", "poor"), ("Ann", "Sun", "1.5", "11", "good"), (None, None, None, None, None))
+    add(2, ("Bob", "Sun", "1.5", "10", "good"))
+    assert sorted((r["key"], r["downloads"]) for r in store.table(spark).collect()) == [("ann_sun", 10), ("ann_sun", 11)]
+    assert {r["mean_price"] for r in store.quarantine(spark).collect()} == {"x", None}
+
+
+def test_growing_store_takes_sales_in_any_batches(spark, tiny, scratch):
+    from songcast.operators import cleaning
+    from songcast.streaming.store import GrowingStore
+
+    _land(tables.download_stats(spark, tiny), os.path.join(scratch, "sales"), 3)
+    songs = cleaning.impute_from_artist_averages(build.written_merged_songs(spark, tiny))
+    stream = jobs.read_stream(spark, os.path.join(scratch, "sales") + "/*", "download_stats", by_name=False, max_files=1)
+    out = jobs.run_feature_store(GrowingStore(os.path.join(scratch, "store"), songs), stream, os.path.join(scratch, "c"))
+    a, b = diff(out.collect(), build.feature_store(spark, tiny).collect())
+    assert not a and not b
