@@ -32,7 +32,7 @@ def _is_job(fn) -> bool:
     params = list(sig.parameters.values())
     if [p.name for p in params[:2]] != ["spark", "tables_dir"]:
         return False
-    if any(p.default is inspect.Parameter.empty for p in params[2:]):
+    if any(p.default is p.empty and p.kind is not p.VAR_KEYWORD for p in params[2:]):
         return False
     return sig.return_annotation in ("DataFrame", "'DataFrame'") or getattr(sig.return_annotation, "__name__", "") == "DataFrame"
 
