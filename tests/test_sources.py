@@ -93,7 +93,8 @@ def test_raw_quality_counts_empty_tables(spark, scratch):
     for name, schema in schemas.RAW_TABLES.items():
         spark.createDataFrame([], schema).write.parquet(os.path.join(scratch, f"{name}.parquet"))
     rows = {r["table_name"]: tuple(r)[1:] for r in reports.raw_input_quality(spark, scratch).collect()}
-    assert rows == {name: (0, 0, 0) for name in schemas.RAW_TABLES}
+    # jam_users has no parsing or validity rule, so the report leaves it out.
+    assert rows == {name: (0, 0, 0) for name in schemas.RAW_TABLES if name != "jam_users"}
 
 
 def test_jam_text_scan_and_counts(spark, scratch):
