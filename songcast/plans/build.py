@@ -11,6 +11,7 @@ rerun after lost executors, resume from the file instead of recomputing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from songcast import schemas, workspace
 from songcast.functions import names
@@ -64,6 +65,24 @@ def _kept(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
         return spark.read.schema(plan.schema).parquet(path)
 
 
+def _reread(spark: SparkSession, path: str, schema: T.StructType, read, job) -> DataFrame:
+    """The comma-separated table at `path` for use by other jobs, through a Parquet
+    copy beside it, so that they read only the columns they need. `job` writes the
+    table first when it does not exist."""
+    copy = path + "_columns"
+    with workspace.exclusive(path):
+        if not workspace.is_complete(spark, copy):
+            table = read() if workspace.is_complete(spark, path) else job()
+            table.write.mode("overwrite").parquet(copy)
+        return spark.read.schema(schema).parquet(copy)
+
+
+def _written_layout(spark: SparkSession, path: str, layout: str, job) -> DataFrame:
+    """The training file of `layout` at `path`, written by `job` when it does not exist."""
+    schema, _ = schemas.LAYOUTS[layout]
+    return _reread(spark, path, schema, lambda: written.read_training_file(spark, path, layout), job)
+
+
 def artist_feature_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-artist mean of each song feature."""
     return linking.artist_averages(parsed_song_info(spark, tables_dir))
@@ -109,10 +128,10 @@ def merged_songs(
 def written_merged_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written merged song table, built first when it does not exist."""
     path = merged_songs_path(spark, tables_dir)
-    with workspace.exclusive(path):
-        if workspace.is_complete(spark, path):
-            return written.read_merged_songs(spark, path)
-        return merged_songs(spark, tables_dir, path)
+    return _reread(
+        spark, path, schemas.MERGED_SONGS,
+        lambda: written.read_merged_songs(spark, path), lambda: merged_songs(spark, tables_dir, path),
+    )
 
 
 def repaired_song_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,10 +212,7 @@ def training_table_connectors(spark: SparkSession, tables_dir: str) -> DataFrame
 def written_training_table(spark: SparkSession, tables_dir: str, mode: str = "basic") -> DataFrame:
     """The written training table, built first when it does not exist."""
     path = training_table_path(spark, tables_dir, mode)
-    with workspace.exclusive(path):
-        if workspace.is_complete(spark, path):
-            return written.read_training_file(spark, path, "named15")
-        return training_table(spark, tables_dir, mode, path)
+    return _written_layout(spark, path, "named15", lambda: training_table(spark, tables_dir, mode, path))
 
 
 def training_table_from_text(
@@ -274,14 +290,6 @@ def left_join_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
         return written.read_training_file(spark, path, "numeric11")
 
 
-def _written_layout(spark: SparkSession, tables_dir: str, name: str, layout: str, build) -> DataFrame:
-    path = workspace.table_dir(spark, tables_dir, name)
-    with workspace.exclusive(path):
-        if workspace.is_complete(spark, path):
-            return written.read_training_file(spark, path, layout)
-        return build(spark, tables_dir)
-
-
 # ------------------------------------------------------ labelled examples
 
 def to_examples(df: DataFrame, layout: str) -> DataFrame:
@@ -299,13 +307,15 @@ def training_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_examples_inner13(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled examples from the written inner-join set, price first."""
-    df = _written_layout(spark, tables_dir, "inner_join_dataset", "inner13", inner_join_dataset)
+    path = workspace.table_dir(spark, tables_dir, "inner_join_dataset")
+    df = _written_layout(spark, path, "inner13", lambda: inner_join_dataset(spark, tables_dir))
     return to_examples(df, "inner13")
 
 
 def training_examples_numeric11(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled examples from the written left-join set."""
-    df = _written_layout(spark, tables_dir, "left_join_dataset", "numeric11", left_join_dataset)
+    path = workspace.table_dir(spark, tables_dir, "left_join_dataset")
+    df = _written_layout(spark, path, "numeric11", lambda: left_join_dataset(spark, tables_dir))
     return to_examples(df, "numeric11")
 
 
@@ -338,8 +348,6 @@ def feature_store(spark: SparkSession, tables_dir: str, mode: str = "basic") ->
 
 
 def written_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written serving store, built first when it does not exist."""
     path = feature_store_path(spark, tables_dir)
-    with workspace.exclusive(path):
-        if workspace.is_complete(spark, path):
-            return written.read_training_file(spark, path, "keyed9")
-        return feature_store(spark, tables_dir)
+    return _written_layout(spark, path, "keyed9", lambda: feature_store(spark, tables_dir))

@@ -53,13 +53,18 @@ def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
 
 def prepared(df: DataFrame) -> DataFrame:
     """Persist model input for the repeated passes of a fit (memory, then
-    disk), keeping its partitioning. Spreading small inputs over more
-    partitions was measured: one fit gained a little, but the concurrent
-    ablation fits lost more than twice that to oversubscribed cores.
-    """
+    disk), keeping its partitioning. Concurrent fits share the cores as they are."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """`prepared`, with the rows dealt evenly over all cores for fits that run
+    one at a time. Rows go by their values and in a set order, so a fit with
+    the same seed and number of cores sees the same partitions on every run."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return prepared(df.repartition(cores, *df.columns).sortWithinPartitions(*df.columns))
+
+
 def models_dir(spark: SparkSession, tables_dir: str) -> str:
     return workspace.work_dir(spark, tables_dir, "models")
 
@@ -103,7 +108,7 @@ def train_model(
     test_rows, rmse)."""
     label = label or algorithm
     raw = store_split(spark, tables_dir, seed)
-    split = prepared(raw)
+    split = spread(raw)
     try:
         # Test rows are scored as `evaluate_saved_model` scores them, so a
         # later evaluation of the saved model reports the same figures.
@@ -404,7 +409,7 @@ def model_comparison(
     """Fit the three kinds on one persisted split; report error, fit time
     and saved size, and choose the lowest error within `size_limit` bytes
     (ties: smaller model, then name)."""
-    split = prepared(store_split(spark, tables_dir, seed))
+    split = spread(store_split(spark, tables_dir, seed))
     try:
         split.count()  # fills the cache, so that no fit's time includes it
         specs = [
