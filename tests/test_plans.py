@@ -35,6 +35,22 @@ def test_scan_reads_only_needed_columns(spark, tiny):
     assert "user_id" not in plan.split("ReadSchema")[-1].split(">")[0]
 
 
+def test_reports_read_only_their_columns_of_a_written_table(spark, tiny):
+    from songcast.plans import build
+
+    plan = _plan(build.written_training_table(spark, tiny).select("downloads"))
+    assert "ReadSchema: struct<downloads:int>" in plan
+
+
+def test_single_fits_use_all_cores_and_keep_every_row(spark):
+    from songcast.plans import modeling
+
+    rows = modeling.spread(spark.range(1000).coalesce(1))
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert rows.count() == rows.distinct().count() == 1000
+    rows.unpersist()
+
+
 def test_hot_keys_are_pre_aggregated_before_the_shuffle(spark, tiny):
     from songcast.plans import build, reports
 
