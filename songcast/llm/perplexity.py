@@ -3,7 +3,8 @@
 The language model is an interpolated, modified Kneser-Ney model of order four
 over 32 symbols: the letters a to z without case, white space, digits, common
 punctuation, other signs, and two classes for the bytes of other characters.
-Its counts come from every document. The symbols bound its size: no table has
+Its counts come from every document; each task counts copies once, or texts copied
+often would be too predictable. The symbols bound its size: no table has
 more than 32^4 entries however large the corpus grows, so every task can hold it.
 
 Each order is stored as a sorted array of n-gram hashes (here the n-gram's own
@@ -11,8 +12,9 @@ Each order is stored as a sorted array of n-gram hashes (here the n-gram's own
 
 A document is rejected when its log-perplexity lies outside the band of its
 language. A band reaches `BAND_WIDTH` interquartile ranges beyond the quartiles of
-all the language's documents that pass the plain rules. Short texts vary more by
-chance, so below `STEADY_WORDS` words it widens with the square root of the length.
+all the language's different texts that pass the plain rules: copies and near copies
+count once, or a text copied often enough would set the band alone. Short texts vary
+more by chance, so below `STEADY_WORDS` words it widens with the square root of the length.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 BAND_WIDTH = 3.0
+# The least interquartile range of log-perplexity, for languages with few different texts.
+LEAST_SPREAD = 0.02
 STEADY_WORDS = 200
 
 _SPACE, _DIGIT, _POINT, _SIGN, _LEAD, _TRAIL = range(26, 32)
@@ -71,12 +76,19 @@ def ngrams(text: bytes) -> np.ndarray:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """`ngram` and `n`, its count over all texts, added up in each task before the shuffle."""
+    """`ngram` and `n`, its count over all texts, added up in each task before the
+    shuffle. Of texts with the same `copy_key`, each task counts the first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, waiting, held = np.zeros(SYMBOLS**ORDER, np.int64), [np.zeros(0, np.uint32)], 0
+        copied = set()
         for batch in batches:
             for text in text_bytes(batch):
+                key = copy_key(text.split())
+                if key in copied:
+                    continue
+                if key is not None:
+                    copied.add(key)
                 waiting.append(ngrams(text))
                 held += len(text)
                 if held > 4_000_000:
@@ -146,15 +158,21 @@ def fit(ngram: np.ndarray, count: np.ndarray) -> Model:
     return model
 
 
+def word_windows(words: list[bytes], size: int) -> np.ndarray:
+    """A hash of each window of `size` words (a power of two), the same in every process."""
+    windows = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    factor, width = 0x9E3779B97F4A7C15, 1
+    while width < size:
+        windows = windows[:-width] * np.uint64(factor) + windows[width:]
+        factor, width = factor * factor % 2**64, 2 * width
+    return windows
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words that lie in a window of eight words found twice or more."""
     if len(words) <= REPEAT_WINDOW:
         return 0
-    windows = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-    factor, width = 0x9E3779B97F4A7C15, 1
-    while width < REPEAT_WINDOW:
-        windows = windows[:-width] * np.uint64(factor) + windows[width:]
-        factor, width = factor * factor % 2**64, 2 * width
+    windows = word_windows(words, REPEAT_WINDOW)
     ranked = np.sort(windows)
     twice = ranked[1:][ranked[1:] == ranked[:-1]]
     if not len(twice):
@@ -166,6 +184,12 @@ def repeated_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.cumsum(change)))
 
 
+def copy_key(words: list[bytes]) -> int | None:
+    """The smallest hash of the text's windows of four words. Copies share it, and
+    so do most near copies. Texts too short to be kept have none."""
+    return int(word_windows(words, 4).min().view(np.int64)) if len(words) >= MIN_WORDS else None
+
+
 def _statistics(text: bytes, log_p: np.ndarray) -> tuple:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -176,10 +200,11 @@ def _statistics(text: bytes, log_p: np.ndarray) -> tuple:
         len(lines) - len(set(lines)),
         repeated_words(words),
         -float(log_p[ngrams(text)].mean(dtype=np.float64)) if text else None,
+        copy_key(words),
     )
 
 
-_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
+_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity", "copy_key"]
 
 
 def assess(docs: DataFrame) -> DataFrame:
@@ -206,7 +231,7 @@ def assess(docs: DataFrame) -> DataFrame:
         docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text"),
         work,
         "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, log_perplexity double",
+        "n_repeat_words long, log_perplexity double, copy_key long",
     )
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -215,15 +240,17 @@ def assess(docs: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
     bands = (
         scored.where("not base_failed")
-        .groupBy(F.col("lang").alias("band_lang"))
+        .groupBy(F.col("lang").alias("band_lang"), "copy_key")
+        .agg(F.min_by("log_perplexity", F.coalesce("doc_id", F.lit(0))).alias("log_perplexity"))
+        .groupBy("band_lang")
         .agg(quartiles.alias("q"))
         .select("band_lang", F.col("q")[0].alias("low"), F.col("q")[1].alias("high"))
-        .withColumn("reach", BAND_WIDTH * (F.col("high") - F.col("low")))
+        .withColumn("reach", BAND_WIDTH * F.greatest(F.col("high") - F.col("low"), F.lit(LEAST_SPREAD)))
     )
     reach = F.col("reach") * F.sqrt(F.greatest(F.lit(1.0), STEADY_WORDS / F.greatest("n_words", F.lit(1))))
     inside = F.col("log_perplexity").between(F.col("low") - reach, F.col("high") + reach)
     return scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
-        "doc_id", *_COLUMNS[:-1], "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
+        "doc_id", *_COLUMNS[:-2], "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
         "lang", F.exp("log_perplexity").alias("perplexity"),
     )
 

@@ -208,6 +208,15 @@ def test_quality_rules_reject_short_repeated_and_odd_texts(spark, nothing):
     assert perplexity.assess(nothing).count() == 0
 
 
+def test_copies_do_not_set_the_perplexity_band(spark):
+    rng, vocabulary = random.Random(1), words(8, 300).split()
+    copied, *others = ([rng.choice(vocabulary) for _ in range(200)] for _ in range(401))
+    near = [[*copied[:i], "changed", *copied[i + 1 :]] for i in range(200)]
+    texts = [" ".join(t) for t in [*others, *[copied] * 1200, *near]]
+    docs = spark.createDataFrame([(i, t, "en", 1, "u") for i, t in enumerate(texts)], SCHEMA)
+    assert perplexity.assess(docs).where("kept").count() == len(texts)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(0)
     lists = {"aa": ["tho", "ing", "wer", "the", "and"], "bb": ["que", "éau", "ione", "les", "çan"]}
