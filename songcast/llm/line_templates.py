@@ -10,6 +10,10 @@ and "Posted by Tom on May 9, all rights reserved" meet.
 Each line is looked up under a few hashed tree paths, one for each quarter that
 may vary, which replaces the comparison with every template of a leaf. The first
 document to hold a template keeps its lines; later documents lose theirs.
+
+Lines with too few constant tokens for a template are looked up by their exact
+tokens. Very short ones, such as "Yes.", also recur by chance, so they go only when
+`SHORT_LINE_DOCS` documents hold them.
 """
 
 from __future__ import annotations
@@ -25,25 +29,30 @@ from songcast.llm.common import map_batches
 from songcast.llm.repeats import repeated_units, without_repeats
 
 LEADING_TOKENS = 2
-# A template needs so many constant tokens, or lines such as "Page 7" would meet by chance.
+# A template with fields needs so many constant tokens, or lines such as "Page 7" and "Page 8" would meet.
 LEAST_CONSTANT = 4
 FIELD = "<*>"
 PARTS = 4
+# A line of fewer bytes in UTF-8 is very short.
+SHORT_LINE_BYTES = 16
+SHORT_LINE_DOCS = 10
 
 _DIGIT = re.compile(r"\d")
 
 
 def template_keys(line: str) -> list[int]:
-    """Hashed tree paths of the line; lines of one template share at least one."""
-    tokens = line.split()
+    """Hashed tree paths of the line; lines of one template share at least one. Blank lines have none."""
+    exact = tokens = line.split()
+    if not tokens:
+        return []
     if _DIGIT.search(line):
         tokens = [FIELD if _DIGIT.search(t) else t for t in tokens]
     if len(tokens) - tokens.count(FIELD) < LEAST_CONSTANT:
-        return []
+        tokens = exact
     path = [str(len(tokens)), *tokens[:LEADING_TOKENS]]
     rest = tokens[LEADING_TOKENS:]
     leaves = [rest]
-    if len(rest) >= PARTS:
+    if len(rest) >= PARTS and (tokens is not exact or not _DIGIT.search(line)):
         edges = [len(rest) * i // PARTS for i in range(PARTS + 1)]
         leaves += [
             [*rest[:a], FIELD * (i + 2), *rest[b:]]
@@ -54,25 +63,44 @@ def template_keys(line: str) -> list[int]:
     return [xxhash.xxh64_intdigest(t) - 2**63 for t in texts]
 
 
+def line_weight(line: str) -> int:
+    """What a document that holds the line adds to its keys; `SHORT_LINE_DOCS` in all make it recurring."""
+    short = len(line) < SHORT_LINE_BYTES and len(line.strip().encode("utf-8", "replace")) < SHORT_LINE_BYTES
+    return 1 if short else SHORT_LINE_DOCS // 2
+
+
 def line_keys(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `unit` (line number from 0) and `key` for each template path of each line."""
+    """`doc_id`, `unit` (line number from 0), `key` and `weight` for each template
+    path of each line. Only a text's first line with a key has a weight above 0."""
 
     def work(batch: pa.RecordBatch) -> dict:
-        units, keys = [], []
+        found = {"unit": [], "key": [], "weight": []}
         for text in batch.column("text"):
-            found = [(i, k) for i, line in enumerate((text.as_py() or "").split("\n")) for k in template_keys(line)]
-            units.append([i for i, _ in found])
-            keys.append([k for _, k in found])
+            units, weights = [], {}
+            keys = []
+            for i, line in enumerate((text.as_py() or "").split("\n")):
+                for key in template_keys(line):
+                    units.append(i)
+                    keys.append(key)
+                    weights.setdefault(key, (len(keys) - 1, line_weight(line)))
+            counted = [0] * len(keys)
+            for at, weight in weights.values():
+                counted[at] = weight
+            for name, values in zip(found, (units, keys, counted)):
+                found[name].append(values)
         return {
             "doc_id": batch.column("doc_id"),
-            "unit": pa.array(units, pa.list_(pa.int32())),
-            "key": pa.array(keys, pa.list_(pa.int64())),
+            "unit": pa.array(found["unit"], pa.list_(pa.int32())),
+            "key": pa.array(found["key"], pa.list_(pa.int64())),
+            "weight": pa.array(found["weight"], pa.list_(pa.int32())),
         }
 
     rows = map_batches(
-        docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, unit array<int>, key array<long>"
+        docs.select(F.col("doc_id").cast("long"), "text"),
+        work,
+        "doc_id long, unit array<int>, key array<long>, weight array<int>",
     )
-    return rows.select("doc_id", F.inline(F.arrays_zip("unit", "key")))
+    return rows.select("doc_id", F.inline(F.arrays_zip("unit", "key", "weight")))
 
 
 def cut_lines(text: bytes, numbers: list[int]) -> bytes:
@@ -87,4 +115,4 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     A text may become empty; a null text stays null. Rows that repeat a doc_id
     count as one document. Rows without a doc_id are left as they are.
     """
-    return without_repeats(docs, repeated_units(line_keys(docs)), cut_lines)
+    return without_repeats(docs, repeated_units(line_keys(docs), SHORT_LINE_DOCS), cut_lines)

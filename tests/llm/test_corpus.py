@@ -180,6 +180,16 @@ def test_lines_of_one_template_keep_their_first_document(spark, nothing):
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
 
+def test_recurring_lines_without_fields_go_at_any_length(spark):
+    lines = ["All rights reserved.", "版权所有未经许可不得转载本文内容", "Copyright 2024 Example Press", "Yes."]
+    rows = ["\n".join([*lines, "Yes.", words(i, 9)]) for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    few = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs.where("doc_id < 9")).collect()}
+    many = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert few == {0: rows[0], **{i: f"Yes.\nYes.\n{words(i, 9)}" for i in range(1, 9)}}
+    assert many == {0: rows[0], **{i: words(i, 9) for i in range(1, 12)}}
+
+
 def test_search_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.integers(-3, 4, 5).tolist() for i in range(300)} | {300: [], 301: [9]}
