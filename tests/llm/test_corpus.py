@@ -166,6 +166,16 @@ def test_repeated_passages_go_and_other_text_and_columns_stay(docs, nothing):
     assert chunk_dedup.drop_repeated_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("first, size", [(0x4E00, 3000), (0x3041, 80), (0x0E01, 46)])
+def test_repeated_passages_go_from_scripts_without_spaces(spark, first, size):
+    rng = random.Random(first)
+    passage, *own = ("".join(chr(first + rng.randrange(size)) for _ in range(n)) for n in (120, 200, 200, 200, 200))
+    docs = spark.createDataFrame([(0, own[0] + passage + own[1]), (1, own[2] + passage + own[3])], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in chunk_dedup.drop_repeated_passages(docs).collect()}
+    assert texts[0] == own[0] + passage + own[1]
+    assert texts[1].startswith(own[2]) and texts[1].endswith(own[3]) and len(texts[1]) < 400 + 60
+
+
 def test_lines_of_one_template_keep_their_first_document(spark, nothing):
     rows = [
         "Posted by Ann on May 3 all rights are reserved here\nfirst words of a document about trees",
