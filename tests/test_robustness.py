@@ -33,7 +33,7 @@ def test_written_text_reads_back_unchanged(spark, scratch):
 
 def test_changed_raw_tables_lead_to_new_written_tables(spark, tiny, scratch):
     for name in ("song_info", "download_stats", "jam_links", "play_triplets"):
-        shutil.copy(os.path.join(tiny, f"{name}.parquet"), scratch)
+        shutil.copyfile(os.path.join(tiny, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
     before = build.written_feature_store(spark, scratch).count()
     assert build.merged_songs_path(spark, scratch) == build.merged_songs_path(spark, scratch)
     few = spark.read.parquet(os.path.join(tiny, "download_stats.parquet")).limit(50).toPandas()
