@@ -85,7 +85,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
-    model = toxicity.fit(*toxicity.labelled_sample(docs, labels, _fold(3) != 1))
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels, _fold(3) != 1))
     return toxicity.score(docs, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

@@ -1,19 +1,22 @@
 """Toxicity scores from compression distances.
 
-Two zstandard dictionaries are trained on labelled documents: one on ordinary
-text, and one that also holds what is telling of toxic text. A window of text
-that compresses to fewer bytes with the second holds toxic language. Telling
-words are those much more frequent in toxic documents than in ordinary ones;
-both dictionaries share the ordinary part, so all else compresses alike.
+Two zstandard dictionaries are trained on labelled documents. One holds ordinary
+text. The other holds the same and, in front, what toxic documents say that
+ordinary ones do not: the words that stand in significantly more toxic documents
+than chance allows. A window of text that compresses to fewer bytes with the
+second dictionary holds toxic language; all other text compresses alike.
 
 A document's features are the largest gains of its windows and its length, since
-among many windows some gain by chance. A logistic curve, fitted on the same
-labelled documents, turns them into a score from 0 to 1.
+among many windows some gain by chance. A logistic curve turns them into a score
+from 0 to 1. It is calibrated on labelled documents that neither dictionary has
+seen, so rare words that were learned by heart do not inflate it.
+
+Copies and near copies count once in training, or the words of a text copied often
+would look telling.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,29 +25,29 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songcast.llm.common import map_batches, text_bytes
+from songcast.llm.common import map_batches, saved, text_bytes
+from songcast.llm.perplexity import copy_key
 
-# The classifier is fitted on at most so many labelled documents of each kind, and so many characters of each.
-SAMPLE_DOCS = 3000
-SAMPLE_CHARS = 20_000
+# The classifier is fitted on the whole texts of at most so many labelled documents, toxic and ordinary.
+SAMPLE_DOCS = {1: 3000, 0: 12_000}
+# One labelled document in so many is set aside to calibrate the score.
+ASIDE = 4
 
 WINDOW_WORDS = 16
 GAINS = 3
 BASE_BYTES = 32768
+# Windows that each ordinary document gives to its dictionary, from all over its text.
+BASE_WINDOWS = 8
 TELLING_BYTES = 4096
+# A telling word's likelihood ratio statistic (G); chance exceeds 20 for fewer than one word in 100,000.
+TELLING_LEAST = 20
 # Short words count, so matches of four bytes are searched for thoroughly.
 SETTINGS = {"min_match": 4, "strategy": zstandard.STRATEGY_LAZY2, "write_content_size": 0, "write_dict_id": 0}
-# A telling word occurs in this share of toxic documents, and so many times more often than in ordinary ones.
-TELLING_SHARE = 0.05
-TELLING_LIFT = 5
 
 
-def _dictionary(samples: list[bytes], size: int) -> bytes:
-    """What zstandard selects from the samples; all of their distinct text if it fits."""
-    distinct = [s for s, _ in reversed(Counter(samples).most_common())]  # the most frequent last, nearest to the window
-    if sum(map(len, distinct)) <= size:
-        return b"".join(distinct)
-    return zstandard.train_dictionary(size, samples, k=64, d=6).as_bytes()
+def windows(text: bytes) -> list[bytes]:
+    words = text.lower().split()
+    return [b" %b " % b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -71,59 +74,115 @@ class Classifier:
         if not hasattr(self, "_compressors"):
             self._compressors = _compressor(self.ordinary), _compressor(self.toxic)
         ordinary, toxic = self._compressors
-        words, found = text.lower().split(), [0] * GAINS
-        for i in range(0, len(words), WINDOW_WORDS):
-            window = b" %b " % b" ".join(words[i : i + WINDOW_WORDS])
-            found.append(len(ordinary.compress(window)) - len(toxic.compress(window)))
-        return [*sorted(found, reverse=True)[:GAINS], np.log1p(len(words) / WINDOW_WORDS)]
-
-    def table(self, texts: list[bytes]) -> np.ndarray:
-        return np.array([self.features(t) for t in texts], float).reshape(len(texts), GAINS + 1)
+        parts = windows(text)
+        found = [0] * GAINS + [len(ordinary.compress(w)) - len(toxic.compress(w)) for w in parts]
+        return [*map(float, sorted(found, reverse=True)[:GAINS]), float(np.log1p(len(parts)))]
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.table(texts) @ self.weights[1:] + self.weights[0], -30, 30)))
-
-
-def fit(texts: list[bytes], labels: list[int]) -> Classifier:
-    """A classifier of labelled texts (1: toxic). With labels of one kind only, it gives every text that label's share."""
-    words = [text.lower().split() for text in texts]
-    toxic, ordinary = ([w for w, label in zip(words, labels) if label == wanted] for wanted in (1, 0))
-    in_toxic = Counter(w for doc in toxic for w in set(doc))
-    in_ordinary = Counter(w for doc in ordinary for w in set(doc))
-    telling = {
-        w
-        for w, n in in_toxic.items()
-        if n > 2 and n >= TELLING_SHARE * len(toxic)
-        and n * len(ordinary) > TELLING_LIFT * (in_ordinary[w] + 1) * len(toxic)
-    }
-    base = _dictionary([b" ".join(doc)[:2000] + b" " for doc in ordinary if doc], BASE_BYTES)
-    special = _dictionary([b" %b " % w for doc in toxic for w in sorted(set(doc) & telling)], TELLING_BYTES)
-    model = Classifier(base, base + special)
-    model.weights = _logistic(model.table(texts), labels)
-    return model
+        table = np.array([self.features(t) for t in texts], float).reshape(len(texts), GAINS + 1)
+        return 1 / (1 + np.exp(-np.clip(table @ self.weights[1:] + self.weights[0], -30, 30)))
 
 
 def _logistic(features: np.ndarray, labels: list[int]) -> np.ndarray:
-    """Weights, the constant first, of a lightly regularised logistic regression by Newton's method."""
+    """Weights, the constant first, of a lightly regularised logistic regression by
+    Newton's method. Both kinds of label weigh the same, however rare toxic text is."""
     x, y = np.column_stack([np.ones(len(labels)), features]), np.array(labels, float)
+    toxic = y.mean() if len(y) else 0
+    share = np.where(y == 1, 0.5 / toxic, 0.5 / (1 - toxic)) if 0 < toxic < 1 else np.ones(len(y))
     weights, decay = np.zeros(x.shape[1]), np.array([1e-3] + [1e-1] * features.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(decay)
-        weights += np.linalg.solve(curve, x.T @ (y - p) - decay * weights)
+        curve = (x * (share * p * (1 - p))[:, None]).T @ x + np.diag(decay)
+        weights += np.linalg.solve(curve, x.T @ (share * (y - p)) - decay * weights)
     return weights
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column) -> tuple[list[bytes], list[int]]:
-    """Texts and labels of a bounded, repeatable sample of the rows of `labels`
-    (`doc_id`, `toxic`) where `usable` holds, half of it toxic if there are enough."""
-    known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
+    """`doc_id`, `text`, `toxic` and `aside` of a bounded, repeatable sample of the rows
+    of `labels` (`doc_id`, `toxic`) where `usable` holds, each text and its near copies once."""
+    known = labels.where(usable & F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long"), "toxic")
     order = F.xxhash64("doc_id")
-    picked = [known.where(F.col("toxic") == kind).orderBy(order, "doc_id").limit(SAMPLE_DOCS) for kind in (0, 1)]
-    few = F.broadcast(picked[0].union(picked[1]))  # at most 2 * SAMPLE_DOCS rows
-    rows = docs.join(few, "doc_id").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "toxic")
-    table = rows.toArrow().sort_by("doc_id")
-    return [t or b"" for t in table.column("text").cast(pa.binary()).to_pylist()], table.column("toxic").to_pylist()
+    zero, one = (known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(n) for k, n in sorted(SAMPLE_DOCS.items()))
+    few = F.broadcast(zero.union(one))  # at most the sum of SAMPLE_DOCS
+
+    def work(batch: pa.RecordBatch) -> dict:
+        keys = [copy_key(text.lower().split()) for text in text_bytes(batch)]
+        return {**{c: batch.column(c) for c in ("doc_id", "text", "toxic")}, "copy": pa.array(keys, pa.int64())}
+
+    rows = map_batches(
+        docs.select(F.col("doc_id").cast("long"), "text").join(few, "doc_id"),
+        work, "doc_id long, text string, toxic int, copy long",
+    )
+    rows = saved(rows.withColumn("copy", F.coalesce("copy", F.xxhash64("text"))))
+    first = rows.groupBy("copy").agg(F.min("doc_id").alias("doc_id"))
+    aside = F.pmod(F.xxhash64(F.lit("aside"), "doc_id"), F.lit(ASIDE)) == 0
+    return rows.join(first, ["copy", "doc_id"], "left_semi").select("doc_id", "text", "toxic", aside.alias("aside"))
+
+
+def telling_words(rows: DataFrame) -> list[bytes]:
+    """The words of toxic documents that are rarer in ordinary ones than chance
+    allows, the most telling first, as many as the dictionary holds."""
+    n = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    if len(n) < 2:
+        return []
+
+    def work(batch: pa.RecordBatch) -> dict:
+        words = [sorted(set(text.lower().split())) for text in text_bytes(batch)]
+        return {"toxic": batch.column("toxic"), "words": pa.array(words, pa.list_(pa.binary()))}
+
+    each = map_batches(rows.select("toxic", "text"), work, "toxic int, words array<binary>", 1000)
+    counts = each.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("toxic").alias("k"), F.count("*").alias("both")
+    )
+    share = n[1] / (n[0] + n[1])
+    rest = F.col("both") - F.col("k")
+    ratio = 2 * (
+        F.col("k") * F.log(F.col("k") / (F.col("both") * share))
+        + F.when(rest > 0, rest * F.log(rest / (F.col("both") * (1 - share)))).otherwise(0)
+    )
+    found = counts.where(F.col("k") > F.col("both") * share).withColumn("ratio", ratio).where(F.col("ratio") >= TELLING_LEAST)
+    best = found.orderBy(F.desc("ratio"), "word").limit(TELLING_BYTES // 2).collect()
+    return [bytes(r["word"]) for r in best]
+
+
+def ordinary_dictionary(rows: DataFrame) -> bytes:
+    """What zstandard selects from windows of the ordinary documents; all of them if they fit."""
+
+    def work(batch: pa.RecordBatch) -> dict:
+        picked = []
+        for text in text_bytes(batch):
+            own = windows(text)
+            picked.append(own[:: max(1, len(own) // BASE_WINDOWS)][:BASE_WINDOWS])
+        return {"doc_id": batch.column("doc_id"), "windows": pa.array(picked, pa.list_(pa.binary()))}
+
+    table = map_batches(rows.where("toxic = 0").select("doc_id", "text"), work, "doc_id long, windows array<binary>", 1000)
+    samples = [w for own in table.toArrow().sort_by("doc_id").column("windows").to_pylist() for w in own]
+    if sum(map(len, samples)) <= BASE_BYTES:
+        return b"".join(samples)
+    return zstandard.train_dictionary(BASE_BYTES, samples, k=64, d=6).as_bytes()
+
+
+def fit(rows: DataFrame) -> Classifier:
+    """A classifier of the labelled texts in `rows` (see `labelled_sample`). With
+    labels of one kind only, it gives every text about that label's share."""
+    seen = rows.where("not aside")
+    base = ordinary_dictionary(seen)
+    own = b""
+    for word in telling_words(seen):
+        if len(own) + len(word) < TELLING_BYTES:
+            own = b" %b%b" % (word, own or b" ")  # the most telling last, nearest to the window
+    model = Classifier(base, base + own)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def work(batch: pa.RecordBatch) -> dict:
+        found = [shared.value.features(text) for text in text_bytes(batch)]
+        return {"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"), "features": pa.array(found, pa.list_(pa.float64()))}
+
+    aside = rows.where("aside").select("doc_id", "toxic", "text")
+    table = map_batches(aside, work, "doc_id long, toxic int, features array<double>").toArrow().sort_by("doc_id")
+    features = np.array(table.column("features").to_pylist(), float).reshape(table.num_rows, GAINS + 1)
+    model.weights = _logistic(features, table.column("toxic").to_pylist())
+    return model
 
 
 def score(docs: DataFrame, model: Classifier) -> DataFrame:

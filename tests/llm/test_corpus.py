@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from songcast.llm import (
@@ -247,19 +248,26 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert found == {**{i: k for i, (_, k) in enumerate(texts[60:])}, 98: "und", 99: "und"}
 
 
-def test_toxic_words_raise_the_score():
+def test_rare_insults_raise_the_score(spark):
     rng = random.Random(0)
-    marks = ["dreadfulword", "awfulinsult", "nastyremark"]  # stand-ins for insults
+    marks = [f"slur{words(i, 1)}{i}" for i in range(100)]  # made-up stand-ins for insults, each in few documents
 
     def text(toxic):
         own = words(rng.random(), 60).split()
         for at in (5, 25, 45) if toxic else ():
             own[at] = rng.choice(marks)
-        return " ".join(own).encode()
-
-    labels = [i % 2 for i in range(400)]
-    model = toxicity.fit([text(k) for k in labels[:300]], labels[:300])
-    scores = model.scores([text(k) for k in labels[300:]])
-    assert np.mean((scores >= 0.7) == np.array(labels[300:])) > 0.95
-    assert 0 <= model.scores([b""])[0] < 0.5 and toxicity.fit([], []).scores([b"x"]).tolist() == [0.5]
-
+        return " ".join(own)
+
+    rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(2400)]
+    long = (9000, words(1, 9000) + " " + " ".join(marks[:6]), 1)  # insults at the very end
+    odd = [(9001, None, None), (9002, "", None), (9002, "", 1), (9003, " ".join(marks[6:9]), None)]
+    table = spark.createDataFrame([*rows, long, *odd], "doc_id long, text string, aside int").repartition(3)
+    labels = table.select("doc_id", F.col("aside").alias("toxic"))
+    model = toxicity.fit(toxicity.labelled_sample(table, labels, F.col("doc_id") % 3 != 1))
+    scores = {r.doc_id: r.score for r in toxicity.score(table, model).collect()}
+    held = [(scores[i], toxic) for i, _, toxic in rows if i % 3 == 1]
+    assert np.mean([s >= 0.7 for s, toxic in held if toxic]) > 0.9
+    assert np.mean([s >= 0.7 for s, toxic in held if not toxic]) < 0.05
+    assert scores[9000] >= 0.7 > scores[9001] == scores[9002] and len(scores) == 2404
+    none = toxicity.fit(toxicity.labelled_sample(table, labels.limit(0), F.lit(True)))
+    assert toxicity.score(table.where("doc_id = 1"), none).first().score == 0.5
