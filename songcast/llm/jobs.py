@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from songcast.llm import (
     bpe_tree,
     chunk_dedup,
+    fill_in_middle,
+    importance,
     language_id,
+    license_scan,
     line_templates,
     packing,
     perplexity,
@@ -110,3 +113,53 @@ def texts_without_repeated_strings(spark: SparkSession, tables_dir: str) -> Data
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form and cuts of every document's fill-in-the-middle text, cut between lines, with
+    digests of the text and of the document rebuilt from it."""
+    moved = fill_in_middle.transform(documents(spark, tables_dir), unit="line", seed=7, percent=100, spm_percent=50)
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the 5 % drawn by it."""
+    target = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return importance.resample(documents(spark, tables_dir), target, percent=5, least_words=20, seed=42)
+
+
+# Phrases counted wherever they stand.
+LICENSE_PHRASES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
+
+
+def named_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names, with the places of the most common phrases."""
+    phrases = [
+        license_scan.Rule(label, phrase.split()[0], phrase, always=True) for phrase, label in LICENSE_PHRASES.items()
+    ]
+    found = license_scan.scan(documents(spark, tables_dir), phrases + license_scan.standard_rules())
+    base = F.filter("detections", lambda d: d["always"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    confidence = F.transform("detections", lambda d: d["confidence"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.transform(base, lambda d: d["first"])).alias("first_word"),
+        F.array_max(F.transform(base, lambda d: d["first"])).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max(confidence), F.lit(0.0)).alias("score"),
+    )
