@@ -17,7 +17,7 @@ import tempfile
 import threading
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -51,6 +51,13 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[app]
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """`df` computed once and kept in the shared folder, so that later steps neither
+    repeat its work nor depend on a single executor."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def dataset_tag(tables_dir: str) -> str:
     """A readable, collision-free folder name for an input dataset."""
     norm = tables_dir.rstrip("/")
