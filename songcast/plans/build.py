@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from songcast import schemas, workspace
 from songcast.functions import names
 from songcast.operators import cleaning, linking, models
-from songcast.sources import tables, text, written
+from songcast.sources import keyed, tables, text, written
 
 
 # ---------------------------------------------------------------- parsing
@@ -351,3 +351,13 @@ def written_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written serving store, built first when it does not exist."""
     path = feature_store_path(spark, tables_dir)
     return _written_layout(spark, path, "keyed9", lambda: feature_store(spark, tables_dir))
+
+
+def store_index(spark: SparkSession, tables_dir: str) -> keyed.KeyedTable:
+    """The serving store in buckets by key, for lookups of few requests; written first when
+    it does not exist."""
+    path = feature_store_path(spark, tables_dir) + "_index"
+    with workspace.exclusive(path):
+        if not workspace.is_complete(spark, path):
+            keyed.write(written_feature_store(spark, tables_dir), path)
+        return keyed.KeyedTable(spark, path)
