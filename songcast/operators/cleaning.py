@@ -171,14 +171,15 @@ def fill_feature_defaults(df: DataFrame, defaults: dict | None = None) -> DataFr
 
 def apply_layout(df: DataFrame, layout: str) -> DataFrame:
     """Rename a training file's columns by position into `layout`'s names
-    (for files whose header names differ) and cast them to its types."""
+    (for files whose header names differ) and cast them to its types; text
+    that is no such value becomes null."""
     target, _ = schemas.LAYOUTS[layout] if layout in schemas.LAYOUTS else (None, None)
     if target is None:
         raise ValueError(f"unknown layout {layout!r}; expected one of {sorted(schemas.LAYOUTS)}")
     if len(df.columns) != len(target.fields):
         raise ValueError(f"layout {layout!r} has {len(target.fields)} columns, the data has {len(df.columns)}")
     renamed = df.toDF(*target.fieldNames())
-    return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    return renamed.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in target.fields])
 
 
 def add_lookup_key(df: DataFrame, mode: str = "strict", artist: str = "artist_name", title: str = "title") -> DataFrame:

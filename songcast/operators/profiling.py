@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from songcast.operators.numbering import running_totals
+
 
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over rows where both sides are present.
@@ -91,3 +93,26 @@ def rmse(scored: DataFrame, label: str = "label", prediction: str = "prediction"
     """Root mean squared error of `prediction` against `label`; null on no rows."""
     err = F.col(label).cast("double") - F.col(prediction)
     return F.sqrt(F.avg(err * err))
+
+
+def distribution_shift(one: DataFrame, other: DataFrame, cols: list[str]) -> DataFrame:
+    """(feature, one_rows, other_rows, shift) for each column: the largest difference,
+    over all values, between the shares of both sides' rows that do not exceed it.
+
+    Null when a side has no rows. Equal values are counted together first, so the
+    ordered part works on distinct values only.
+    """
+    sides = [
+        df.unpivot([], [F.col(c).cast("double").alias(c) for c in cols], "feature", "value").groupBy("feature", "value")
+        .agg(F.count("*").alias("n")).withColumn("side", F.lit(side))
+        for side, df in (("one", one), ("other", other))
+    ]
+    counts = sides[0].unionByName(sides[1]).groupBy("feature", "value").agg(
+        *[F.coalesce(F.sum(F.when(F.col("side") == s, F.col("n"))), F.lit(0)).alias(s) for s in ("one", "other")]
+    )
+    sums = running_totals(counts, "feature", "value", ["one", "other"])
+    sizes = [F.broadcast(df.agg(F.count("*").alias(f"{s}_rows"))) for s, df in (("one", one), ("other", other))]
+    gap = F.abs(F.try_divide("one", "one_rows") - F.try_divide("other", "other_rows"))
+    names = one.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    shifts = sums.crossJoin(sizes[0]).crossJoin(sizes[1]).groupBy("feature").agg(F.max(gap).alias("shift"))
+    return names.crossJoin(sizes[0]).crossJoin(sizes[1]).join(shifts, "feature", "left")

@@ -13,12 +13,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songcast import schemas, workspace
 from songcast.functions import names
-from songcast.operators import cleaning, linking, models, profiling
+from songcast.operators import cleaning, linking, models, profiling, ranges
 from songcast.plans import build, serving
 from songcast.sources import tables, text, written
 
@@ -125,6 +126,35 @@ def _materialise(spark: SparkSession, small: DataFrame) -> DataFrame:
     return spark.createDataFrame(small.collect(), small.schema)
 
 
+def train_from_file(
+    spark: SparkSession,
+    tables_dir: str,
+    path: str,
+    layout: str = "named15",
+    algorithm: str = "gbt",
+    seed: int = 42,
+    **params,
+) -> DataFrame:
+    """Fit `algorithm` on a training file with a header line, whose names do not matter:
+    columns are taken by position in `layout`. Saves the model among those of `tables_dir`
+    for `predict_downloads`; reports (layout, algorithm, train_rows, test_rows, rmse).
+
+    An unknown layout, or a file with another number of columns, is a ValueError.
+    """
+    rows = cleaning.apply_layout(written.scan_training_text(spark, path), layout)
+    _, order = schemas.LAYOUTS[layout]
+    examples = build.to_examples(rows, layout)
+    named = examples.select("label", *[F.col("features")[i].alias(c) for i, c in enumerate(order)])
+    # Equal examples of different rows each count, so they are all on one side of the split.
+    split = spread(split_frame(named, seed))
+    try:
+        result = _fit_save_evaluate(spark, tables_dir, split, algorithm, algorithm, params, seed, order, dataset=f"file_{layout}")
+        report = _training_report(algorithm, result)
+        return _materialise(spark, report.select(F.lit(layout).alias("layout"), *report.columns))
+    finally:
+        split.unpersist()
+
+
 def train_linear_model(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Unregularised least squares on the seven inputs; hold-out error."""
     return train_model(spark, tables_dir, "linear", seed=seed)
@@ -286,6 +316,89 @@ def unsold_song_forecast(
     return written.read_csv(spark, path, result.schema, header=True)
 
 
+def calibrated_download_ranges(
+    spark: SparkSession, tables_dir: str, share: float = 0.9, seed: int = 42, **params
+) -> DataFrame:
+    """Predictions with ranges that hold for `share` of unseen sales, shown on rows that
+    neither the fit nor the calibration has seen (a fifth of all keys).
+
+    The ranges are saved beside the model (`<model>_ranges`), for `predict_ranges`.
+    """
+    rows = train_test_split(spark, tables_dir, seed).select(
+        "key", "label", *[F.col("features")[i].alias(c) for i, c in enumerate(schemas.MODEL_INPUTS)]
+    )
+    part = models.row_draw(["key"], seed)  # hashing skips null, so it is one key
+    rows = workspace.kept(rows.withColumn("part", F.when(part < 0.2, "unseen").when(part < 0.45, "calibration").otherwise("fit")))
+    train = spread(rows.where("part = 'fit'").select("label", *schemas.MODEL_INPUTS))
+    try:
+        settings = {"max_iter": 10, "max_depth": 10, "step_size": 0.1, **params}
+        model, _ = models.fit_timed(models.make_pipeline("gbt", schemas.MODEL_INPUTS, seed=seed, **settings), train)
+    finally:
+        train.unpersist()
+    name = models.model_name("gbt_ranges", "feature_store", {**params, "share": share, "seed": seed})
+    path = models.save_model(spark, model, models_dir(spark, tables_dir), name)
+    seen = workspace.kept(models.score(models.load_model(spark, path), rows.where("part = 'calibration'")))
+    ranges.calibrate(seen, share).coalesce(1).write.parquet(path + "_ranges")
+    return predict_ranges(spark, path, rows.where("part = 'unseen'")).select("key", "label", "prediction", "lower", "upper")
+
+
+def predict_ranges(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
+    """`rows` with `prediction`, `lower` and `upper` of a model saved with its ranges."""
+    calibration = spark.read.schema(ranges.CALIBRATION).parquet(model_path + "_ranges")
+    return models.score(models.load_model(spark, model_path), rows).withColumns(ranges.range_columns(calibration))
+
+
+def price_curve(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The downloads to expect at each price of `sales` (`mean_price`, `downloads`), as the
+    best curve by least squares that only rises or only falls; and a report with its
+    `direction` and `rmse` over all sales.
+
+    Sales of one price are added up first, so the fit works on distinct prices.
+    """
+    spark = sales.sparkSession
+    prices = workspace.kept(sales.groupBy("mean_price").agg(
+        F.count("*").alias("sales"), F.avg("downloads").alias("mean"), F.var_pop("downloads").alias("variance")
+    ))
+    if prices.isEmpty():
+        empty = spark.createDataFrame([], "mean_price double, sales bigint, expected_downloads double")
+        return empty, spark.createDataFrame([], "direction string, rmse double")
+    fits = {}
+    for direction in ("rising", "falling"):
+        curve = IsotonicRegression(
+            isotonic=direction == "rising", featuresCol="mean_price", labelCol="mean", weightCol="sales",
+            predictionCol="expected_downloads",
+        ).fit(prices.withColumn("sales", F.col("sales").cast("double")))
+        fitted = curve.transform(prices)
+        error = F.pow(F.col("expected_downloads") - F.col("mean"), 2)
+        fits[direction] = fitted, fitted.agg(F.sum(F.col("sales") * error), F.sum(F.col("sales") * F.col("variance")), F.sum("sales")).first()
+    best = "falling" if fits["falling"][1][0] < fits["rising"][1][0] else "rising"
+    fitted, (between, within, n) = fits[best]
+    report = spark.createDataFrame([(best, ((between + within) / n) ** 0.5)], "direction string, rmse double")
+    return fitted.select("mean_price", "sales", "expected_downloads"), report
+
+
+def download_price_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloads to expect at each price. Its direction and error are written beside the
+    other reports of the tables (`download_price_curve`)."""
+    curve, report = price_curve(build.valid_downloads(spark, tables_dir))
+    written.write_csv(report, workspace.work_dir(spark, tables_dir, "download_price_curve"), header=True, single_file=True)
+    return curve
+
+
+def serving_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each model input, how far the served values' distribution lies from the
+    training rows': 0 for equal ones, 1 for values that do not overlap."""
+
+    def inputs(examples: DataFrame) -> DataFrame:
+        return workspace.kept(examples.select(*[F.col("features")[i].alias(c) for i, c in enumerate(schemas.MODEL_INPUTS)]))
+
+    shifts = profiling.distribution_shift(
+        inputs(train_test_split(spark, tables_dir)), inputs(serving.prediction_examples(spark, tables_dir)), schemas.MODEL_INPUTS
+    )
+    return shifts.select("feature", F.col("one_rows").alias("training_rows"), F.col("other_rows").alias("served_rows"),
+                         F.col("shift").alias("drift"))
+
+
 # ------------------------------------------------------------ experiments
 
 # The training sets a model can be fitted on, by the layout of their written file.

@@ -124,6 +124,11 @@ def scan_training_csv(spark: SparkSession, path: str, schema: T.StructType | Non
     return _decoded(spark.read.options(**CSV_OPTIONS).option("header", True).option("inferSchema", True).csv(path))
 
 
+def scan_training_text(spark: SparkSession, path: str) -> DataFrame:
+    """A comma-separated file with a header as text columns, whatever their names."""
+    return _decoded(spark.read.options(**CSV_OPTIONS).option("header", True).csv(path))
+
+
 def write_layout(df: DataFrame, path: str, layout: str) -> None:
     """Write a training file in `layout`'s column order, with a header."""
     schema, _ = schemas.LAYOUTS[layout]
