@@ -94,6 +94,11 @@ class KeyedUpdates:
         current.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
         spark.createDataFrame([(batch_id,)], "upto int").write.mode("append").parquet(self.markers)
 
+    def before(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+        """The latest value of every key published by batches before `batch_id`."""
+        latest = self._latest(spark, upto=int(batch_id) - 1, before=int(batch_id)) if batch_id > 0 else None
+        return latest if latest is not None else spark.createDataFrame([], schema)
+
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
         """The latest value of every key published so far."""
         latest = self._latest(spark)
