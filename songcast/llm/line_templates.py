@@ -1,106 +1,152 @@
 """Drop lines whose template recurs across documents.
 
-A line's template is its place in a tree of fixed depth: the number of tokens,
-then the leading tokens, then the rest. Fields that vary from line to line are
-generalised: a token with a digit always counts as a field, and so may any one
-quarter of the tokens after the leading ones. Two lines share a template when
-they agree in everything else, so "Posted by Ann on May 3, all rights reserved"
-and "Posted by Tom on May 9, all rights reserved" meet.
-
-Each line is looked up under a few hashed tree paths, one for each quarter that
-may vary, which replaces the comparison with every template of a leaf. The first
+Lines go down a tree of fixed depth: the number of tokens, then the leading tokens. What
+reaches one leaf is alike enough to compare token by token. A position becomes a field
+where the leaf's lines hold many values and none of them prevails, as names and places
+do; tokens with a digit always are fields. Lines that agree in all other tokens share a
+template. So "Written by Ann Smith for the news desk" and "Written by Tom Jones for the
+news desk" meet once enough writers are known, while "The committee approved the budget"
+and "The committee rejected the budget" stay two lines.
+
+Only leaves with many different lines can have such fields. The tokens of their lines
+are counted in Spark; all other lines are compared as a whole, by a hash. The first
 document to hold a template keeps its lines; later documents lose theirs.
-
-Lines with too few constant tokens for a template are looked up by their exact
-tokens. Very short ones, such as "Yes.", also recur by chance, so they go only when
-`SHORT_LINE_DOCS` documents hold them.
 """
 
 from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songcast.llm.common import map_batches
-from songcast.llm.repeats import repeated_units, without_repeats
+from songcast.llm.common import map_batches, saved
+from songcast.llm.repeats import without_repeats
 
 LEADING_TOKENS = 2
+# A position with so many values may be a field.
+FIELD_VALUES = 8
 # A template with fields needs so many constant tokens, or lines such as "Page 7" and "Page 8" would meet.
 LEAST_CONSTANT = 4
-FIELD = "<*>"
-PARTS = 4
-# A line of fewer bytes in UTF-8 is very short.
+# Very short lines, such as "Yes.", also recur by chance: those of fewer bytes go only when so many documents hold them.
 SHORT_LINE_BYTES = 16
 SHORT_LINE_DOCS = 10
 
+_FIELD = 0
+# Leaves are looked up in a table of so many bits, whatever their number.
+_LEAF_BITS = 1 << 24
 _DIGIT = re.compile(r"\d")
 
 
-def template_keys(line: str) -> list[int]:
-    """Hashed tree paths of the line; lines of one template share at least one. Blank lines have none."""
-    exact = tokens = line.split()
-    if not tokens:
-        return []
-    if _DIGIT.search(line):
-        tokens = [FIELD if _DIGIT.search(t) else t for t in tokens]
-    if len(tokens) - tokens.count(FIELD) < LEAST_CONSTANT:
-        tokens = exact
-    path = [str(len(tokens)), *tokens[:LEADING_TOKENS]]
-    rest = tokens[LEADING_TOKENS:]
-    leaves = [rest]
-    if len(rest) >= PARTS and (tokens is not exact or not _DIGIT.search(line)):
-        edges = [len(rest) * i // PARTS for i in range(PARTS + 1)]
-        leaves += [
-            [*rest[:a], FIELD * (i + 2), *rest[b:]]
-            for i, (a, b) in enumerate(zip(edges, edges[1:]))
-            if len(tokens) - tokens.count(FIELD) - (b - a) >= LEAST_CONSTANT
-        ]
-    texts = ("\n".join(path + leaf).encode("utf-8", "replace") for leaf in leaves)
-    return [xxhash.xxh64_intdigest(t) - 2**63 for t in texts]
-
-
-def line_weight(line: str) -> int:
-    """What a document that holds the line adds to its keys; `SHORT_LINE_DOCS` in all make it recurring."""
-    short = len(line) < SHORT_LINE_BYTES and len(line.strip().encode("utf-8", "replace")) < SHORT_LINE_BYTES
-    return 1 if short else SHORT_LINE_DOCS // 2
-
-
-def line_keys(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `unit` (line number from 0), `key` and `weight` for each template
-    path of each line. Only a text's first line with a key has a weight above 0."""
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - 2**63
+
+
+def line_tokens(line: str) -> list[str | None]:
+    """The line's tokens, None in place of those with a digit. If too few others remain for
+    a template, all tokens stay as they are."""
+    tokens = line.split()
+    if not _DIGIT.search(line):
+        return tokens
+    masked = [None if _DIGIT.search(t) else t for t in tokens]
+    return masked if len(tokens) - masked.count(None) >= LEAST_CONSTANT else tokens
+
+
+def leaf_of(tokens: list[str | None]) -> int:
+    return _hash("\n".join([str(len(tokens)), *(t or "" for t in tokens[:LEADING_TOKENS])]))
+
+
+def held_lines(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `leaf`, `key` (a hash of all tokens), `short` and `units` (line numbers from
+    0) for each different line of each document. Blank lines have none."""
 
     def work(batch: pa.RecordBatch) -> dict:
-        found = {"unit": [], "key": [], "weight": []}
+        found = []
         for text in batch.column("text"):
-            units, weights = [], {}
-            keys = []
+            own: dict[int, dict] = {}
             for i, line in enumerate((text.as_py() or "").split("\n")):
-                for key in template_keys(line):
-                    units.append(i)
-                    keys.append(key)
-                    weights.setdefault(key, (len(keys) - 1, line_weight(line)))
-            counted = [0] * len(keys)
-            for at, weight in weights.values():
-                counted[at] = weight
-            for name, values in zip(found, (units, keys, counted)):
-                found[name].append(values)
-        return {
-            "doc_id": batch.column("doc_id"),
-            "unit": pa.array(found["unit"], pa.list_(pa.int32())),
-            "key": pa.array(found["key"], pa.list_(pa.int64())),
-            "weight": pa.array(found["weight"], pa.list_(pa.int32())),
-        }
-
-    rows = map_batches(
-        docs.select(F.col("doc_id").cast("long"), "text"),
-        work,
-        "doc_id long, unit array<int>, key array<long>, weight array<int>",
+                tokens = line_tokens(line)
+                if not tokens:
+                    continue
+                key = _hash("\n".join(t or "" for t in tokens))
+                if key not in own:
+                    short = len(line) < SHORT_LINE_BYTES and len(line.strip().encode("utf-8", "replace")) < SHORT_LINE_BYTES
+                    own[key] = {"leaf": leaf_of(tokens), "key": key, "short": short, "units": []}
+                own[key]["units"].append(i)
+            found.append(list(own.values()))
+        kind = pa.struct({"leaf": pa.int64(), "key": pa.int64(), "short": pa.bool_(), "units": pa.list_(pa.int32())})
+        return {"doc_id": batch.column("doc_id"), "lines": pa.array(found, pa.list_(kind))}
+
+    schema = "doc_id long, lines array<struct<leaf: long, key: long, short: boolean, units: array<int>>>"
+    rows = map_batches(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL"), work, schema, 1000)
+    return rows.select("doc_id", F.inline("lines"))
+
+
+def leaf_lines(docs: DataFrame, leaves: DataFrame) -> DataFrame:
+    """`doc_id`, `unit`, `leaf`, `key` and `tokens` (hashes, 0 for fields) of all lines in `leaves`."""
+    marked = np.zeros(_LEAF_BITS // 8, np.uint8)
+    places = leaves.select(F.pmod("leaf", F.lit(_LEAF_BITS)).cast("int").alias("place")).distinct().toArrow()
+    np.bitwise_or.at(marked, places.column("place").to_numpy() >> 3, (1 << (places.column("place").to_numpy() & 7)).astype(np.uint8))
+    shared = docs.sparkSession.sparkContext.broadcast(marked.tobytes())
+
+    def work(batch: pa.RecordBatch) -> dict:
+        found, bits = [], shared.value
+        for text in batch.column("text"):
+            own = []
+            for i, line in enumerate((text.as_py() or "").split("\n")):
+                tokens = line_tokens(line)
+                leaf = leaf_of(tokens) if tokens else 0
+                place = leaf % _LEAF_BITS
+                if tokens and bits[place >> 3] >> (place & 7) & 1:
+                    hashes = [_FIELD if t is None else _hash(t) for t in tokens]
+                    own.append({"unit": i, "leaf": leaf, "key": _hash("\n".join(t or "" for t in tokens)), "tokens": hashes})
+            found.append(own)
+        kind = pa.struct({"unit": pa.int32(), "leaf": pa.int64(), "key": pa.int64(), "tokens": pa.list_(pa.int64())})
+        return {"doc_id": batch.column("doc_id"), "lines": pa.array(found, pa.list_(kind))}
+
+    schema = "doc_id long, lines array<struct<unit: int, leaf: long, key: long, tokens: array<long>>>"
+    rows = map_batches(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL"), work, schema, 1000)
+    return rows.select("doc_id", F.inline("lines")).join(leaves, "leaf", "left_semi")
+
+
+def leaf_fields(lines: DataFrame) -> DataFrame:
+    """`leaf` and `fields`, the positions from 0 that hold many values, none of them in over
+    half of the leaf's different lines."""
+    different = lines.groupBy("leaf", "key").agg(F.first("tokens").alias("tokens"))
+    values = different.select("leaf", F.posexplode("tokens").alias("position", "token")).groupBy("leaf", "position", "token")
+    positions = values.agg(F.count("*").alias("n")).groupBy("leaf", "position").agg(
+        F.count("*").alias("values"), F.max("n").alias("most"), F.sum("n").alias("lines")
+    )
+    wanted = positions.where((F.col("values") >= FIELD_VALUES) & (2 * F.col("most") <= F.col("lines")))
+    return wanted.groupBy("leaf").agg(F.collect_set("position").alias("fields"))
+
+
+def recurring_lines(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `units`, the numbers of the lines whose template a document of smaller doc_id holds."""
+    held = saved(held_lines(docs))
+    limits = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
+    # Rows that repeat a doc_id are one document.
+    few = held.where("short").select("leaf", "key", "doc_id").distinct().groupBy("leaf", "key").agg(F.count("*").alias("docs"))
+    keys = saved(held.groupBy("leaf", "key").agg(*limits, F.max("short").alias("short")))
+    same = keys.where("first < last")
+    same = same.where("not short").select("key", "first").union(
+        same.where("short").join(few.where(F.col("docs") >= SHORT_LINE_DOCS), ["leaf", "key"]).select("key", "first")
     )
-    return rows.select("doc_id", F.inline(F.arrays_zip("unit", "key", "weight")))
+    whole = held.join(same, "key").where("doc_id > first").select("doc_id", F.explode("units").alias("unit"))
+
+    crowded = saved(keys.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= FIELD_VALUES).select("leaf"))
+    lines = saved(leaf_lines(docs, crowded))
+    general = F.transform("tokens", lambda t, i: F.when(F.array_contains("fields", i), F.lit(_FIELD)).otherwise(t))
+    placed = lines.join(leaf_fields(lines), "leaf").withColumn("tokens", general)
+    constant = F.size(F.filter("tokens", lambda t: t != _FIELD))
+    placed = placed.where((constant >= LEAST_CONSTANT) & (2 * constant >= F.size("tokens")))
+    placed = saved(placed.select("doc_id", "unit", F.xxhash64("leaf", "tokens").alias("key")))
+    templates = placed.groupBy("key").agg(*limits).where("first < last").select("key", "first")
+    alike = placed.join(templates, "key").where("doc_id > first").select("doc_id", "unit")
+    return whole.union(alike).groupBy("doc_id").agg(F.sort_array(F.collect_set("unit")).alias("units"))
 
 
 def cut_lines(text: bytes, numbers: list[int]) -> bytes:
@@ -115,4 +161,4 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     A text may become empty; a null text stays null. Rows that repeat a doc_id
     count as one document. Rows without a doc_id are left as they are.
     """
-    return without_repeats(docs, repeated_units(line_keys(docs), SHORT_LINE_DOCS), cut_lines)
+    return without_repeats(docs, recurring_lines(docs), cut_lines)

@@ -12,23 +12,18 @@ from pyspark.sql.types import StringType
 from songcast.llm.common import saved
 
 
-def repeated_units(units: DataFrame, least_weight: int = 0) -> DataFrame:
+def repeated_units(units: DataFrame) -> DataFrame:
     """Units that share a key with a document of smaller doc_id.
 
     `units` has one row per `doc_id`, `unit` (its number in the text) and
     `key`. Returns `doc_id` and `units`, the sorted numbers. Each key is
     reduced to its first and last document before the shuffle, and only keys
     of several documents are joined back, so a key that a third of all
-    documents share costs no more rows than it has. With `least_weight`, keys
-    count only if their values of the column `weight` add up to it.
+    documents share costs no more rows than it has.
     """
     units = units.where("doc_id is not null")
     limits = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
-    wanted = F.col("first") < F.col("last")
-    if least_weight:
-        limits.append(F.sum("weight").alias("weight"))
-        wanted &= F.col("weight") >= least_weight
-    shared = saved(units.groupBy("key").agg(*limits).where(wanted).select("key", "first"))
+    shared = saved(units.groupBy("key").agg(*limits).where("first < last").select("key", "first"))
     later = units.join(shared, "key").where("doc_id > first")
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("unit")).alias("units"))
 

@@ -184,10 +184,11 @@ def test_lines_of_one_template_keep_their_first_document(spark, nothing):
         "Posted by hand on a wall some way from here today\nPage 7",
         "Page 8",
         None,
+        *[f"Posted by {name} on May {i} all rights are reserved here" for i, name in enumerate(["Eve", "Kim", "Lee", "Max", "Sue", "Zoe"])],
     ]
     docs = spark.createDataFrame([(i, t, "en", 1, "u") for i, t in enumerate(rows)], SCHEMA)
     texts = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
-    assert texts == {**dict(enumerate(rows)), 1: "quite another line that nobody else wrote"}
+    assert texts == {**dict(enumerate(rows)), 1: "quite another line that nobody else wrote", **{i: "" for i in range(5, 11)}}
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
 
@@ -201,6 +202,25 @@ def test_recurring_lines_without_fields_go_at_any_length(spark):
     assert many == {0: rows[0], **{i: words(i, 9) for i in range(1, 12)}}
 
 
+def test_fields_are_positions_with_many_values(spark):
+    names = [words(i, 2) for i in range(12)]
+    paragraph = words(50, 60).split()
+    rows = [f"Written by {name} for the evening news desk\n{words(i + 100, 9)}" for i, name in enumerate(names)]
+    new = [" ".join(["The committee", verb, "the new budget of the town"]) for verb in ("approved", "rejected")]
+    # Each differs from the first paragraph in a quarter of its words, somewhere else.
+    near = [" ".join(paragraph[:at] + words(at, 15).split() + paragraph[at + 15 :]) for at in range(3, 45, 2)]
+    texts = [*rows, *new, " ".join(paragraph), *near]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[3]), (None, texts[3])], "doc_id long, text string")
+    found = line_templates.drop_recurring_lines(docs).collect()
+    expected = {i: t if i == 0 or i >= len(rows) else t.split("\n")[1] for i, t in enumerate(texts)} | {None: texts[3]}
+    assert {r.doc_id: r.text for r in found} == expected and len(found) == len(texts) + 2
+
+
+def test_repeated_rows_are_one_document(spark):
+    docs = spark.createDataFrame([(1, "Yes.\nsun")] * 12 + [(2, "Yes.\nmoon")], "doc_id long, text string")
+    assert {r.text for r in line_templates.drop_recurring_lines(docs).collect()} == {"Yes.\nsun", "Yes.\nmoon"}
+
+
 def test_search_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.integers(-3, 4, 5).tolist() for i in range(300)} | {300: [], 301: [9]}
