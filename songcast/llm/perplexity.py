@@ -3,7 +3,7 @@
 The language model is an interpolated, modified Kneser-Ney model of order four
 over 32 symbols: the letters a to z without case, white space, digits, common
 punctuation, other signs, and two classes for the bytes of other characters.
-Its counts come from every document; each task counts copies once, or texts copied
+Its counts come from every document; copies and near copies count once, or texts copied
 often would be too predictable. The symbols bound its size: no table has
 more than 32^4 entries however large the corpus grows, so every task can hold it.
 
@@ -75,20 +75,27 @@ def ngrams(text: bytes) -> np.ndarray:
     return codes
 
 
+def different_texts(docs: DataFrame) -> DataFrame:
+    """`docs` without the copies and near copies of documents with a smaller doc_id."""
+
+    def work(batch: pa.RecordBatch) -> dict:
+        keys = [copy_key(text.split()) for text in text_bytes(batch)]
+        return {"doc_id": batch.column("doc_id"), "copy_key": pa.array(keys, pa.int64())}
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    keyed = saved(map_batches(rows, work, "doc_id long, copy_key long"))
+    first = keyed.groupBy("copy_key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = keyed.join(first, "copy_key").where("doc_id > first").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti")
+
+
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """`ngram` and `n`, its count over all texts, added up in each task before the
-    shuffle. Of texts with the same `copy_key`, each task counts the first."""
+    """`ngram` and `n`, its count over all texts, added up in each task before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, waiting, held = np.zeros(SYMBOLS**ORDER, np.int64), [np.zeros(0, np.uint32)], 0
-        copied = set()
         for batch in batches:
             for text in text_bytes(batch):
-                key = copy_key(text.split())
-                if key in copied:
-                    continue
-                if key is not None:
-                    copied.add(key)
                 waiting.append(ngrams(text))
                 held += len(text)
                 if held > 4_000_000:
@@ -185,9 +192,13 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def copy_key(words: list[bytes]) -> int | None:
-    """The smallest hash of the text's windows of four words. Copies share it, and
-    so do most near copies. Texts too short to be kept have none."""
-    return int(word_windows(words, 4).min().view(np.int64)) if len(words) >= MIN_WORDS else None
+    """A number made of the smallest and the largest hash of the text's windows of four
+    words. Copies share it, and so do most near copies; two texts that have a phrase in
+    common do not. Texts too short to be kept have none."""
+    if len(words) < MIN_WORDS:
+        return None
+    windows = word_windows(words, 4)
+    return int((windows.min() * np.uint64(31) + windows.max()).view(np.int64))
 
 
 def _statistics(text: bytes, log_p: np.ndarray) -> tuple:
@@ -216,7 +227,7 @@ def assess(docs: DataFrame) -> DataFrame:
     language's perplexity band. Null texts count as empty and fail. Rows whose
     language is null share a band of their own. Repeated rows get a row each.
     """
-    counts = count_ngrams(docs).toArrow()  # at most 32^4 rows
+    counts = count_ngrams(different_texts(docs)).toArrow()  # at most 32^4 rows
     model = fit(counts.column("ngram").to_numpy(), counts.column("n").to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -5,6 +5,7 @@ long texts, and columns whose names the operators also use inside."""
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -258,6 +259,30 @@ def test_copies_do_not_set_the_perplexity_band(spark):
     assert perplexity.assess(docs).where("kept").count() == len(texts)
 
 
+def test_verdicts_do_not_depend_on_partitions(spark):
+    rng, vocabulary = random.Random(4), words(8, 200).split()
+    texts = [" ".join(rng.choices(vocabulary, k=rng.choice([15, 60, 200]))) for _ in range(150)]
+    texts += texts[:40] + [t + " changed" for t in texts[:40]]
+    docs = spark.createDataFrame([(i, t, "en", 1, "u") for i, t in enumerate(texts)], SCHEMA)
+    one, many = (sorted(map(tuple, perplexity.assess(docs.repartition(n)).collect())) for n in (1, 23))
+    assert one == many
+
+
+def test_text_statistics_equal_plain_ones(spark):
+    rng = random.Random(6)
+    texts = ["\n".join(" ".join(rng.choices(["a", "b#", "$é", "日本"], k=rng.randrange(12))) for _ in range(rng.randrange(9))) for _ in range(80)]
+    docs = spark.createDataFrame([(i, t, "en", 1, "u") for i, t in enumerate([*texts, None, "", "\u00a0x y\x1cz"])], SCHEMA)
+    for r in perplexity.assess(docs).collect():
+        text = (*texts, "", "", "\u00a0x y\x1cz")[r.doc_id]
+        own = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        runs = [tuple(own[i : i + 8]) for i in range(len(own) - 7)]
+        repeated = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(8)}
+        expected = (len(own), sum(map(len, own)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
+        assert r.base_failed == (len(own) < 20 or 100 * len(repeated) > 30 * len(own))
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(0)
     lists = {"aa": ["tho", "ing", "wer", "the", "and"], "bb": ["que", "éau", "ione", "les", "çan"]}
