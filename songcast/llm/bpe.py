@@ -47,7 +47,6 @@ class Encoder:
         self.tokens: list[bytes] = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.lengths = np.array([len(t) for t in self.tokens], np.int64)
         self._pieces = _Pieces(self._plain)
 
     def _plain(self, text: str) -> bytes:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from songcast.llm.bpe import Encoder, load_encoder
 from songcast.llm.common import map_batches
 
-LEAF_CHARS = 4096
-WINDOW_CHARS = 64
+LEAF_CHARS = 256
+WINDOW_CHARS = 24
 # Ids take more room than text, so few rows are held at a time.
 BATCH_ROWS = 1000
 
@@ -58,11 +58,13 @@ def _first_settled(text: str, low: int, high: int) -> int:
         width *= 2
 
 
-def _tokens_of_bytes(encoder: Encoder, ids: np.ndarray, size: int) -> int:
-    """How many leading tokens of `ids` hold exactly `size` bytes."""
-    if not size:
-        return 0
-    return int(np.searchsorted(np.cumsum(encoder.lengths[ids[:size]]), size)) + 1
+def _bytes_of_tokens(encoder: Encoder, ids: bytes, places: range, size: int) -> int:
+    """How many bytes of `ids` the tokens at `places`, taken in turn, need to stand for `size` bytes of text."""
+    taken = 0
+    while size > 0:
+        size -= len(encoder.tokens[int.from_bytes(ids[places[taken] : places[taken] + 4], "little")])
+        taken += 1
+    return 4 * taken
 
 
 def join(encoder: Encoder, text: str, low: int, middle: int, high: int, left: bytes, right: bytes) -> bytes:
@@ -70,9 +72,9 @@ def join(encoder: Encoder, text: str, low: int, middle: int, high: int, left: by
     start, stop = _last_settled(text, low, middle), _first_settled(text, middle, high)
     before = len(text[start:middle].encode("utf-8"))
     after = len(text[middle:stop].encode("utf-8"))
-    dropped = _tokens_of_bytes(encoder, np.frombuffer(left, "<u4")[: -before - 1 : -1], before)
-    skipped = _tokens_of_bytes(encoder, np.frombuffer(right, "<u4"), after)
-    return left[: len(left) - 4 * dropped] + encoder.encode(text[start:stop]) + right[4 * skipped :]
+    kept = len(left) - _bytes_of_tokens(encoder, left, range(len(left) - 4, -1, -4), before)
+    skipped = _bytes_of_tokens(encoder, right, range(0, len(right), 4), after)
+    return left[:kept] + encoder.encode(text[start:stop]) + right[skipped:]
 
 
 def encode_text(encoder: Encoder, text: str, low: int = 0, high: int | None = None) -> bytes:
