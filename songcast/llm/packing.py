@@ -2,9 +2,9 @@
 
 Each document becomes its token ids and one end token. The stream of tokens is
 cut into windows of at most `length` tokens, and a dynamic program chooses the
-cuts. A window costs its padding, and each cut costs a penalty: none at the end
-of a document, little at the end of a sentence, more inside one. A window is
-padded to `length`, unless it already fills a power of two.
+cuts. A window costs a fixed amount and its padding, and each cut costs a penalty:
+none at the end of a document, little at the end of a sentence, more inside one. A
+window is padded to `length`, unless it already fills a power of two.
 
 The best way to reach a cut is the cheapest earlier cut in reach. Since padding
 grows evenly as a window shrinks, a monotone queue keeps that minimum in
@@ -33,6 +33,8 @@ END_ID = 0
 RUN_TOKENS = 1 << 18
 SENTENCE_CUT = 1
 INNER_CUT = 24
+# The cost of each window, or many short ones of a power of two would take the place of full ones.
+WINDOW_COST = 200
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -61,7 +63,7 @@ def _cuts(ids: np.ndarray, doc_ends: np.ndarray, ends: np.ndarray, length: int)
 
 
 def best_windows(cuts: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
-    """The chosen cuts, from 0 to the end, of least total padding and penalty."""
+    """The chosen cuts, from 0 to the end, of least total cost."""
     exact: dict[int, list[int]] = {}
     size = 1
     while size <= length:
@@ -81,7 +83,7 @@ def best_windows(cuts: np.ndarray, penalties: np.ndarray, length: int) -> list[i
         for k in exact.get(j, ()):
             if least[k] < cost:
                 cost, i = least[k], k
-        least[j], came[j] = cost + costs[j], i
+        least[j], came[j] = cost + WINDOW_COST + costs[j], i
         key = least[j] + at
         while queue and queue[-1][0] >= key:
             queue.pop()
