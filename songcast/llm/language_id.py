@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from songcast.llm.common import map_batches
 
-# The network is fitted on at most so many documents of each language, and so many characters of each.
+# The network is fitted on at most so many documents of each language, and so many
+# words of each, taken at even distances from its whole text.
 SAMPLE_DOCS = 400
-SAMPLE_CHARS = 2000
+SAMPLE_WORDS = 300
 
 WINDOW_BYTES = 24
 STATES = 8
@@ -172,15 +173,29 @@ def fit(texts: list[bytes], languages: list[str], seed: int = 5) -> Network:
 
 
 def language_sample(docs: DataFrame, usable: Column) -> tuple[list[bytes], list[str]]:
-    """Texts and languages of a bounded, repeatable sample of the rows where `usable` holds."""
+    """Words from all over the text, and the language, of a bounded, repeatable sample
+    of the rows where `usable` holds.
+
+    A hash of the doc_id leaves a few times as many rows of each language as wanted
+    before any text is read or row ranked, so no task gathers a language.
+    """
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # One row for each language, as many as the network has outputs.
+    shares = known.groupBy("lang").agg((F.lit(4.0 * SAMPLE_DOCS) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
+    words = F.regexp_extract_all("text", F.lit(rf"(\S{{1,{WINDOW_BYTES}}})"), F.lit(1))
+    step = F.ceil(F.size("words") / SAMPLE_WORDS)
+    order = Window.partitionBy("lang").orderBy("place", "doc_id", "text")
     rows = (
-        known.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= SAMPLE_DOCS)
+        known.select("doc_id", "lang", "text", F.coalesce(place, F.lit(0.0)).alias("place"))
+        .join(F.broadcast(shares), "lang")
+        .where("place < share")
+        .withColumn("words", words)
+        .select("doc_id", "lang", "place", F.array_join(F.filter("words", lambda w, i: i % step == 0), " ").alias("text"))
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= SAMPLE_DOCS)
     )
-    table = rows.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    table = rows.toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
     return table.column("text").cast(pa.binary()).to_pylist(), table.column("lang").to_pylist()
 
 

@@ -6,7 +6,8 @@ same depth, and scores every vector it meets. No unmet vector can score more tha
 the components at the current depth would together. Once that bound is below the
 kth best score so far, the rest of the block is left unread.
 
-A stated set of queries meets every block. Within a task, the scores found in one
+A stated set of queries meets every block. The blocks of both sides are written once
+before they meet, so no list is built twice. Within a task, the scores found in one
 block raise the bar for the next, and only the best k of each query leave it.
 """
 
@@ -19,13 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 8192
+from songcast.llm.common import saved
+
+BLOCK_ROWS = 8192  # at most 65,536, as lists hold 16-bit row numbers
 QUERY_ROWS = 1024
 FIRST_DEPTH = 64
 
 Best = tuple[np.ndarray, np.ndarray]  # scores from the highest, and their ids
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The type of the smallest integers that hold `values`, and the values."""
+    size = next(t for t in "hiq" if not values.size or max(-int(values.min()) - 1, int(values.max())) <= np.iinfo(t).max)
+    return size.encode() + values.astype(size).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, data[:1].decode(), offset=1).astype(np.int64)
+
+
 def _blocks(vectors: DataFrame, rows: int, prefix: str, lists: bool) -> DataFrame:
     """`vectors` (`vec_id`, `vector` of integers) in packed blocks of up to `rows`,
     with each dimension's list of row numbers by ascending component if wanted."""
@@ -34,8 +47,8 @@ def _blocks(vectors: DataFrame, rows: int, prefix: str, lists: bool) -> DataFram
         values = np.zeros((len(ids), max(map(len, vectors))), np.int64)
         for row, vector in zip(values, vectors):
             row[: len(vector)] = vector
-        order = np.argsort(values, axis=0, kind="stable").T.astype(np.int32).tobytes() if lists else b""
-        columns = [np.array(ids, np.int64).tobytes(), values.tobytes(), order]
+        order = np.argsort(values, axis=0, kind="stable").T.astype(np.uint16).tobytes() if lists else b""
+        columns = [np.array(ids, np.int64).tobytes(), _packed(values), order]
         return pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in columns], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,9 +117,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 ids, query_ids = np.frombuffer(row["v_ids"], np.int64), np.frombuffer(row["q_ids"], np.int64)
-                values = np.frombuffer(row["v_values"], np.int64).reshape(len(ids), -1)
-                wanted = np.frombuffer(row["q_values"], np.int64).reshape(len(query_ids), -1)
-                lists = np.frombuffer(row["v_lists"], np.int32).reshape(-1, len(ids))
+                values = _unpacked(row["v_values"]).reshape(len(ids), -1)
+                wanted = _unpacked(row["q_values"]).reshape(len(query_ids), -1)
+                lists = np.frombuffer(row["v_lists"], np.uint16).reshape(-1, len(ids))
                 width = min(values.shape[1], wanted.shape[1])
                 for query_id, query in zip(query_ids.tolist(), wanted[:, :width]):
                     best = found.get(query_id, nothing)
@@ -116,7 +129,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 {"query_id": np.full(len(ids), query_id), "vec_id": ids, "score": scores}
             )
 
-    pairs = _blocks(vectors, BLOCK_ROWS, "v", lists=True).crossJoin(_blocks(queries, QUERY_ROWS, "q", lists=False))
+    blocks = saved(_blocks(vectors, BLOCK_ROWS, "v", lists=True))
+    wanted = saved(_blocks(queries.hint("rebalance"), QUERY_ROWS, "q", lists=False))  # gathered into few full blocks
+    pairs = blocks.crossJoin(wanted)
     best = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -82,16 +82,18 @@ def test_packing_places_every_token_once(docs, nothing):
     assert packing.pack(nothing, rank_file()).count() == 0
 
 
-def test_best_windows_cost_no_more_than_any_other_choice():
+def test_best_windows_cost_no_more_than_any_other_choice(monkeypatch):
     rng = np.random.default_rng(0)
 
     def cost(chosen, penalties, length):
         sizes = np.diff(chosen)
         if (sizes > length).any():
             return float("inf")
-        return sum(0 if n & (n - 1) == 0 else length - n for n in sizes.tolist()) + sum(penalties[c] for c in chosen[1:])
+        padding = sum(0 if n & (n - 1) == 0 else length - n for n in sizes.tolist())
+        return padding + packing.WINDOW_COST * len(sizes) + sum(penalties[c] for c in chosen[1:])
 
-    for _ in range(30):
+    for window_cost in [0, 3, 200] * 10:
+        monkeypatch.setattr(packing, "WINDOW_COST", window_cost)
         cuts = np.append(0, np.cumsum(rng.integers(1, 12, 9)))
         penalties = rng.integers(0, 6, len(cuts))
         by_cut = dict(zip(cuts.tolist(), penalties.tolist()))
@@ -293,6 +295,26 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert found == {**{i: k for i, (_, k) in enumerate(texts[60:])}, 98: "und", 99: "und"}
 
 
+def test_language_samples_reach_the_end_of_long_texts(spark, nothing):
+    texts = [(i, "en", "start " * 9000 + "end " * 3000) for i in range(3)] + [(4, "zh", "日本" * 4000 + "語"), (5, None, "x"), (6, "en", None), (7, "en", "")]
+    docs = spark.createDataFrame(texts, "doc_id long, lang string, text string")
+    found, languages = language_id.language_sample(docs.union(docs.where("doc_id = 4")), F.col("doc_id") != 1)
+    assert sorted(languages) == ["en"] * 3 + ["zh"] * 2
+    for text, language in zip(found, languages):
+        words = text.split()
+        assert len(words) <= language_id.SAMPLE_WORDS
+        if language == "en" and words:
+            assert 0.2 < words.count(b"end") / len(words) < 0.3
+    assert language_id.language_sample(nothing, F.lit(True)) == ([], [])
+
+
+def test_samples_of_common_languages_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCS", 20)
+    docs = spark.range(3000).selectExpr("id doc_id", "if(id % 300 = 0, 'rare', 'common') lang", "concat('word', id) text")
+    runs = [language_id.language_sample(docs.repartition(n), F.lit(True)) for n in (1, 7)]
+    assert runs[0] == runs[1] and runs[0][1] == ["common"] * 20 + ["rare"] * 10
+
+
 def test_rare_insults_raise_the_score(spark):
     rng = random.Random(0)
     marks = [f"slur{words(i, 1)}{i}" for i in range(100)]  # made-up stand-ins for insults, each in few documents
