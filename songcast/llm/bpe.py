@@ -23,6 +23,7 @@ _SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
 # A space after white space is where a text must not be cut.
 _WHITE = [c for c in map(chr, range(0x3001)) if c.isspace()]
 _UNCUT = [c + " " for c in _WHITE]
+_UNCUT_ASCII = [c for c in _UNCUT if c.isascii()]
 
 
 class _Pieces(dict):
@@ -54,11 +55,12 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of `text` as little-endian unsigned 32-bit integers."""
-        if any(c in text for c in _UNCUT):
+        if any(map(text.__contains__, _UNCUT_ASCII if text.isascii() else _UNCUT)):
             first, *rest = _SPACE_AFTER_WORD.split(text)
         else:
             first, *rest = text.split(" ")
-        return self._plain(first) + b"".join(map(self._pieces.__getitem__, rest))
+        found = b"".join(map(self._pieces.__getitem__, rest))
+        return self._plain(first) + found if first else found
 
 
 @lru_cache(maxsize=2)

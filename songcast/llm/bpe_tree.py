@@ -30,6 +30,7 @@ BATCH_ROWS = 1000
 
 # The place before white space that follows a non-space character.
 _SETTLED = re.compile(r"(?<=\S)(?=[ \t\n\r])")
+_LAST_SETTLED = re.compile(r"(?s:.*)(?<=\S)(?=[ \t\n\r])")
 
 
 def _last_settled(text: str, low: int, high: int) -> int:
@@ -37,9 +38,9 @@ def _last_settled(text: str, low: int, high: int) -> int:
     width = WINDOW_CHARS
     while True:
         start = max(low, high - width)
-        places = [m.start() for m in _SETTLED.finditer(text[start:high])]
-        if places:
-            return start + places[-1]
+        place = _LAST_SETTLED.match(text[start:high])
+        if place:
+            return start + place.end()
         if start == low:
             return low
         width *= 2
@@ -119,7 +120,9 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> dict:
         encoder = load_encoder(rank_file)
-        decoded = [decode_ids(encoder, ids.as_py() or []) for ids in batch.column("ids")]
+        lists = batch.column("ids").fill_null([])
+        offsets, values = lists.offsets.to_numpy().tolist(), lists.values.to_numpy(zero_copy_only=False)
+        decoded = [decode_ids(encoder, values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
         return {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "decoded": pa.array(decoded, pa.binary())}
 
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")
