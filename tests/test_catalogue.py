@@ -68,6 +68,12 @@ def test_all_pairs_within_two_edits_are_found(spark):
     assert found == expected and len(expected) > 300
 
 
+def test_filed_names_do_not_pass_through_the_driver(spark):
+    names = spark.range(10).selectExpr("cast(id AS string) AS artist", "cast(id AS string) AS title")
+    plan = spelling.near_pairs(names, names, "artist", "title")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_misspelt_sales_of_the_small_tables(spark, tiny):
     rows = catalogue.misspelt_sale_links(spark, tiny).collect()
     assert rows and all(r.edits == distance(r.sale_artist, r.song_artist) + distance(r.sale_title, r.song_title) in (1, 2) for r in rows)
