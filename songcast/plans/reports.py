@@ -193,17 +193,17 @@ def listeners_per_song(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Relative standard deviation asked of the HyperLogLog++ sketch: 1.5% gives
-# 2^13 registers per song, well inside a 10% bound per song.
-LISTENER_SKETCH_RSD = 0.015
+# Base-2 logarithm of the sketch's registers: an error of about 0.8 %.
+LISTENER_SKETCH_SIZE = 14
 
 
-def approx_listeners_per_song(spark: SparkSession, tables_dir: str, rsd: float = LISTENER_SKETCH_RSD) -> DataFrame:
-    """Approximate distinct listeners per song with a HyperLogLog++ sketch:
-    fixed memory per song and mergeable partial sketches, so no (song,
-    user) shuffle is needed."""
+def approx_listeners_per_song(spark: SparkSession, tables_dir: str, size: int = LISTENER_SKETCH_SIZE) -> DataFrame:
+    """Approximate distinct listeners per song with a HyperLogLog sketch: partial
+    sketches are mergeable, so no (song, user) shuffle is needed, and a sketch of few
+    listeners holds just these, so rare songs take little memory."""
     plays = build.valid_play_triplets(spark, tables_dir)
-    return plays.groupBy("song_id").agg(F.approx_count_distinct("user_id", rsd).alias("listeners_estimate"))
+    sketches = plays.groupBy("song_id").agg(F.hll_sketch_agg("user_id", size).alias("sketch"))
+    return sketches.select("song_id", F.hll_sketch_estimate("sketch").alias("listeners_estimate"))
 
 
 # ------------------------------------------------------------ linking

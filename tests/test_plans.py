@@ -58,7 +58,7 @@ def test_hot_keys_are_pre_aggregated_before_the_shuffle(spark, tiny):
         plan = _plan(df)
         assert "partial_" in plan
     approx = _plan(reports.approx_listeners_per_song(spark, tiny))
-    assert "approx_count_distinct" in approx or "HyperLogLogPlusPlus" in approx or "hyperloglog" in approx.lower()
+    assert "partial_hll_sketch_agg" in approx  # its sketches of few values are small
 
 
 def test_lookup_filters_the_store_by_requested_keys(spark, tiny):
