@@ -1,6 +1,7 @@
 """Models: exact least squares, quality, save/reload, split and sampling."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -164,6 +165,14 @@ def test_prediction_intervals_bracket_the_forest(spark, tiny, scratch):
         assert r["lower"] <= r["upper"] and r["spread"] >= 0
 
 
+def test_spread_takes_one_pass_over_the_values(spark):
+    values = spark.range(1).select(F.sequence(F.lit(1), F.lit(20_000)).cast("array<double>").alias("v"))
+    start = time.perf_counter()
+    found = values.select(models.spread_of("v")["spread"]).first()[0]
+    assert time.perf_counter() - start < 10
+    assert found == pytest.approx(np.std(np.arange(1, 20_001)))
+
+
 def test_empty_tables_fail_clearly_or_give_empty_results(spark, scratch):
     from songcast.streaming import jobs
 
