@@ -50,3 +50,18 @@ def test_constant_features_and_labels_give_one_leaf(spark):
     df = spark.createDataFrame([(1.0, 2.0, 3.0, 7)] * 5, "a double, b double, c double, label int")
     model = models.make_pipeline("random_forest", INPUTS, num_trees=3).fit(df)
     assert set(predicted(model, df)) == {7.0}
+
+
+def test_small_partitions_do_not_multiply_the_tasks_of_a_fit(spark, examples):
+    many = spark.createDataFrame(examples.toPandas()).repartition(64).cache()
+    many.count()
+    spark.sparkContext.setJobGroup("small partitions", "fit")
+    try:
+        models.make_pipeline("gbt", INPUTS, max_iter=10, max_depth=4).fit(many)
+        tracker = spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small partitions"))
+        stages = filter(None, (tracker.getStageInfo(i) for job in jobs for i in job.stageIds))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        many.unpersist()
+    assert sum(stage.numTasks >= 64 for stage in stages) < 5
